@@ -42,6 +42,23 @@ class Layers:
     ) -> "Layers":
         return cls(spark, RawInputs.in_folder(folder), as_of=as_of)
 
+    @classmethod
+    def from_frames(
+        cls,
+        spark: SparkSession,
+        business: DataFrame,
+        review: DataFrame,
+        user: DataFrame,
+        state: DataFrame,
+        as_of: dt.date | str | None = None,
+    ) -> "Layers":
+        """Layers over raw inputs that are already DataFrames (for example streamed or merged)."""
+        layers = cls(spark, None, as_of=as_of)
+        layers._stored.update(
+            raw_business=business, raw_review=review, raw_user=user, raw_state=state
+        )
+        return layers
+
     @classmethod
     def from_stored(
         cls, spark: SparkSession, tables: dict[str, str], as_of: dt.date | str | None = None
