@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewhouse.operators import analyses, checks, gold, measures, reports, sketches
+from reviewhouse.operators import analyses, checks, gold, graph, measures, reports, sketches
 from reviewhouse.plans.jobs import Warehouse, load_counts_frame
 from reviewhouse.plans.layers import Layers
 from reviewhouse.session import SNAPSHOT_CONF, warehouse_root
@@ -458,3 +458,16 @@ def approx_review_length_quantiles_by_state(spark: SparkSession, folder: str) ->
     lay = layers(spark, folder)
     return sketches.approx_review_length_quantiles_by_state(lay.fact_review, lay.dim_business_data)
 
+
+
+# Friend graph.
+
+
+def friend_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected friend communities: each reviewer's community (smallest member id) and size."""
+    return graph.connected_components(layers(spark, folder).raw_user)
+
+
+def friend_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank (damping 0.85) of reviewers over the directed friend graph."""
+    return graph.influence_rank(layers(spark, folder).raw_user)

@@ -11,8 +11,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.reviewhouse.warehouse"
 SNAPSHOT_CONF = "spark.reviewhouse.asOf"
@@ -90,3 +91,17 @@ def warehouse_root(spark: SparkSession, source: str) -> str:
     digest = hashlib.sha1(where.encode("utf-8")).hexdigest()[:12]
     app = spark.sparkContext.applicationId
     return f"{_base_folder(spark)}/{app}/{digest}"
+
+
+def cut_lineage(df: DataFrame, label: str = "step") -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and return it read back.
+
+    Used between rounds of iterative jobs: the next round starts from stored
+    rows, so its plan stays small and a lost executor recomputes nothing
+    before the cut. One write job, where ``checkpoint()`` would run two.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark).rstrip("/")
+    path = f"{root}/reviewhouse-{label}-{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
