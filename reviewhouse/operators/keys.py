@@ -2,8 +2,8 @@
 
 Surrogate ids are numbered 1..n in a sort order without funnelling the rows
 through one task: the rows are range-partitioned and sorted by Spark, frozen
-with a reliable checkpoint (so a recomputation cannot move a row to another
-partition), and each partition adds the row count of the partitions before it.
+as a table in the checkpoint folder (so a recomputation cannot move a row to
+another partition), and each partition adds the row count of the partitions before it.
 Only the per-partition counts, one row per partition, meet in one place.
 """
 
@@ -14,22 +14,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewhouse.session import checkpoint_root
+from reviewhouse.session import cut_lineage
 
-# Position bits of monotonically_increasing_id: the partition index sits above them.
-_POSITION_BITS = 33
 
 
 def with_sequence_id(df: DataFrame, order_by: Sequence[Column | str], id_col: str) -> DataFrame:
     """Add ``id_col`` numbering the rows 1..n in ``order_by`` order (ties in any order)."""
-    checkpoint_root(df.sparkSession)
     columns = df.columns
     ordered = df.orderBy(*order_by).select(
         *columns,
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    frozen = ordered.checkpoint(eager=True)
+    frozen = cut_lineage(ordered, "sequence")
     counts = frozen.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")
     )

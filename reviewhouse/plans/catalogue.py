@@ -16,7 +16,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewhouse.operators import analyses, checks, gold, graph, measures, reports, sketches
+from reviewhouse.operators import (
+    analyses,
+    checks,
+    gold,
+    graph,
+    measures,
+    models,
+    reports,
+    sketches,
+)
 from reviewhouse.plans.jobs import Warehouse, load_counts_frame
 from reviewhouse.plans.layers import Layers
 from reviewhouse.session import SNAPSHOT_CONF, warehouse_root
@@ -471,3 +480,21 @@ def friend_graph_components(spark: SparkSession, folder: str) -> DataFrame:
 def friend_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank (damping 0.85) of reviewers over the directed friend graph."""
     return graph.influence_rank(layers(spark, folder).raw_user)
+
+
+# Models.
+
+
+def review_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Positive-review predictions for 2024+ reviews, learned from older review texts."""
+    return models.review_sentiment_classifier(layers(spark, folder).fact_review)
+
+
+def review_topic_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Dominant latent topic of every review text, with the topic's top words."""
+    return models.review_topic_model(layers(spark, folder).fact_review)
+
+
+def reviewer_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means activity segments of reviewers."""
+    return models.reviewer_segmentation(layers(spark, folder).fact_user_metrics)
