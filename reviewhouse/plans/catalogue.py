@@ -22,14 +22,18 @@ from reviewhouse.operators import (
     gold,
     graph,
     measures,
+    merge,
     models,
     reports,
     sketches,
 )
 from reviewhouse.plans.jobs import Warehouse, load_counts_frame
 from reviewhouse.plans.layers import Layers
+from reviewhouse import schemas
 from reviewhouse.session import SNAPSHOT_CONF, warehouse_root
 from reviewhouse.sources import RawInputs, overwrite_table, read_table
+from reviewhouse.streaming import jobs as stream_jobs
+from reviewhouse.streaming.tables import VersionedTable
 
 # Snapshot date stamped on facts unless the session names another.
 DEFAULT_SNAPSHOT = "2025-01-01"
@@ -498,3 +502,80 @@ def review_topic_model(spark: SparkSession, folder: str) -> DataFrame:
 def reviewer_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     """K-means activity segments of reviewers."""
     return models.reviewer_segmentation(layers(spark, folder).fact_user_metrics)
+
+
+# Streams and merges.
+
+
+def _stream_tables(spark: SparkSession, folder: str) -> stream_jobs.StreamTables:
+    return stream_jobs.StreamTables(warehouse_root(spark, folder) + "/stream")
+
+
+def _feed(folder: str) -> str:
+    return RawInputs.in_folder(folder).review
+
+
+def review_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the review feed into bronze, invalid rows into quarantine; resumable."""
+    tables = _stream_tables(spark, folder)
+    stream_jobs.finish(stream_jobs.start_ingest(spark, _feed(folder), tables))
+    return stream_jobs.review_rows(
+        stream_jobs.read_batches(spark, tables.bronze, stream_jobs.ARRIVED_REVIEW)
+    )
+
+
+def review_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """First-arriving copy of each streamed review id."""
+    tables = _stream_tables(spark, folder)
+    stream_jobs.finish(stream_jobs.start_ingest(spark, _feed(folder), tables))
+    stream_jobs.finish(stream_jobs.start_dedup(spark, tables))
+    return stream_jobs.review_rows(stream_jobs.dedup_table(spark, tables))
+
+
+def streaming_business_rating_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-business review count, mean stars and latest review time from the deduplicated stream."""
+    tables = _stream_tables(spark, folder)
+    stream_jobs.finish(stream_jobs.start_ingest(spark, _feed(folder), tables))
+    stream_jobs.finish(stream_jobs.start_dedup(spark, tables))
+    stream_jobs.finish(stream_jobs.start_business_ratings(spark, tables))
+    table = VersionedTable(spark, tables.ratings, stream_jobs.BUSINESS_RATING)
+    return table.latest().select("business_id", "reviews", "avg_stars", "last_review_at")
+
+
+def streaming_monthly_review_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid streamed reviews and mean stars per posting month, late rows included."""
+    tables = _stream_tables(spark, folder)
+    stream_jobs.finish(stream_jobs.start_ingest(spark, _feed(folder), tables))
+    stream_jobs.finish(stream_jobs.start_monthly_counts(spark, tables))
+    table = VersionedTable(spark, tables.months, stream_jobs.MONTHLY_COUNT)
+    return table.latest().select("month", "reviews", "avg_stars")
+
+
+def incremental_review_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the review feed into a table keyed by review id; the last valid copy wins."""
+    tables = _stream_tables(spark, folder)
+    stream_jobs.finish(stream_jobs.start_review_upsert(spark, _feed(folder), tables))
+    table = VersionedTable(spark, tables.reviews, stream_jobs.ARRIVED_REVIEW)
+    return table.latest().select(
+        "review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date"
+    )
+
+
+def business_listing_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge crawled listings into a one-row-per-business table; rows without an id quarantined."""
+    lay = layers(spark, folder)
+    root = warehouse_root(spark, folder)
+    table = VersionedTable(spark, root + "/merged/business", schemas.RAW_BUSINESS)
+    return merge.merge_into(
+        table, lay.raw_business, "business_id", merge.listing_preference(), root + "/quarantine/business"
+    )
+
+
+def user_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge exported profiles into a one-row-per-user table; rows without an id quarantined."""
+    lay = layers(spark, folder)
+    root = warehouse_root(spark, folder)
+    table = VersionedTable(spark, root + "/merged/user", schemas.RAW_USER)
+    return merge.merge_into(
+        table, lay.raw_user, "user_id", merge.profile_preference(), root + "/quarantine/user"
+    )
