@@ -1,8 +1,10 @@
 """Approximate distinct counts and quantiles with bounded error.
 
-HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna quantile
-summary (``percentile_approx``) are mergeable sketches: each task builds a
-fixed-size sketch for its share of a group and only the sketches are
+Distinct counts use the Apache DataSketches HLL sketch (``hll_sketch_agg``):
+small groups are kept as exact coupon lists, large ones switch to 2^14 HLL
+registers (relative standard error about 0.8%). Quantiles use the
+Greenwald-Khanna summary of ``percentile_approx``. Both are mergeable: each
+task builds a bounded sketch for its share of a group and only sketches are
 shuffled, so a group holding a tenth of all rows costs no more memory than any
 other.
 """
@@ -12,25 +14,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation asked of HyperLogLog++; 1% keeps every estimate
-# well inside a 5% bound (5 standard deviations).
-DISTINCT_RSD = 0.01
+# log2 of the HLL register count; 14 gives about 0.8% relative standard error,
+# so a 5% bound sits more than six standard errors out.
+HLL_LG_K = 14
 # Rank accuracy of the quantile summary: rank error at most 1/ACCURACY of the group.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_reviewers_by_month(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(col: str, lg_k: int = HLL_LG_K):
+    """Estimated number of distinct non-null values of ``col`` in the group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_distinct_reviewers_by_month(fact: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct reviewers per review month."""
     return fact.groupBy("review_yearmonth").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_active_users")
+        approx_distinct("user_id", lg_k).alias("approx_active_users")
     )
 
 
-def approx_distinct_reviewers_by_business(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_reviewers_by_business(fact: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Exact review rows and estimated distinct reviewers per reviewed business."""
     return fact.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_reviewers"),
+        approx_distinct("user_id", lg_k).alias("approx_reviewers"),
     )
 
 

@@ -51,7 +51,8 @@ def test_bronze_filter_reaches_the_raw_scan(spark):
 @pytest.mark.parametrize(
     "name",
     ["business_performance_summary", "report_regional", "report_drilldown", "engaged_users",
-     "category_cooccurrence", "friend_list_integrity", "approx_review_length_quantiles_by_state"],
+     "category_cooccurrence", "friend_list_integrity", "approx_review_length_quantiles_by_state",
+     "approx_distinct_reviewers_by_business"],
 )
 def test_no_python_evaluation_in_report_plans(spark, name):
     text = plan_text(getattr(catalogue, name)(spark, sample("sf0.001")))
