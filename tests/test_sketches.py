@@ -45,11 +45,9 @@ def _exact_quantile(values, q):
 
 
 def test_review_length_quantiles_by_state(lay):
-    joined = measures.review_business_join(lay.fact_review, lay.dim_business_data)
-    texts = lay.fact_review.select("review_id", "business_id", "review_text")
+    # Every fact row meets every dimension row of its business, as in the review-business join.
     rows = (
-        joined.select("review_id", "business_id", "state")
-        .join(texts, ["review_id", "business_id"])
+        lay.fact_review.join(lay.dim_business_data.select("business_id", "state"), "business_id")
         .where(F.col("review_text").isNotNull())
         .select("state", F.length("review_text").alias("chars"))
         .collect()
