@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewhouse.operators import (
     analyses,
     checks,
+    dashboard,
     gold,
     graph,
     measures,
@@ -579,3 +580,20 @@ def user_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return merge.merge_into(
         table, lay.raw_user, "user_id", merge.profile_preference(), root + "/quarantine/user"
     )
+
+
+# The whole dashboard.
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dashboard measure under every period, star, threshold and cross-filter choice."""
+    lay = layers(spark, folder)
+    return dashboard.dashboard_refresh(
+        lay.fact_review,
+        lay.dim_user,
+        lay.dim_business_data,
+        lay.dim_state_mapping,
+        lay.fact_business_data,
+        lay.bridge_business_category,
+        lay.dim_category,
+    )
