@@ -63,6 +63,7 @@ def warehouse(spark: SparkSession, folder: str) -> Warehouse:
 def _bronze(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     wh = warehouse(spark, folder)
     wh.load_bronze(RawInputs.in_folder(folder), entity)
+    wh.save_load_counts()
     return wh.bronze_table(entity)
 
 
@@ -90,6 +91,7 @@ def _silver(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     wh = warehouse(spark, folder)
     wh.load_bronze(RawInputs.in_folder(folder), entity)
     wh.clean_silver(entity)
+    wh.save_load_counts()
     return wh.silver_table(entity)
 
 

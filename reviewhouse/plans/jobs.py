@@ -10,12 +10,10 @@ is the bronze table's row count as observed when bronze was written.
 from __future__ import annotations
 
 import datetime as dt
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reviewhouse import schemas
 from reviewhouse.operators import bronze, gold, silver
@@ -74,37 +72,57 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.as_of = as_of
         self.cutoff = cutoff
+        self._loads: dict[tuple[str, str], LoadCount] = {}
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    # Bookkeeping of observed counts, one small JSON document per load.
+    # Bookkeeping of observed counts: kept in memory during a run and stored
+    # with the tables, so a later silver run can read what bronze wrote.
 
     def _record(self, count: LoadCount) -> None:
-        doc = json.dumps(count.__dict__)
-        self.spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(self.path("_loads", f"{count.layer}_{count.entity}"))
+        self._loads[(count.layer, count.entity)] = count
+
+    def save_load_counts(self) -> None:
+        """Store the counts of this run's loads next to the tables (one small write)."""
+        if not self._loads:
+            return
+        known = {(c.layer, c.entity): c for c in self.stored_load_counts()}
+        known.update(self._loads)
+        rows = [(c.layer, c.entity, c.rows_read, c.rows_kept) for c in known.values()]
+        self.spark.createDataFrame(rows, LOAD_COUNT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            self.path("_meta", "load_counts")
+        )
+
+    def stored_load_counts(self) -> list[LoadCount]:
+        try:
+            rows = read_table(self.spark, self.path("_meta", "load_counts"), LOAD_COUNT_SCHEMA).collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+        return [LoadCount(r.layer, r.entity, r.rows_read, r.rows_kept) for r in rows]
 
     def recorded(self, layer: str, entity: str) -> LoadCount:
-        rows = self.spark.read.text(self.path("_loads", f"{layer}_{entity}")).collect()
-        return LoadCount(**json.loads(rows[0].value))
+        found = self._loads.get((layer, entity))
+        if found is None:
+            stored = {(c.layer, c.entity): c for c in self.stored_load_counts()}
+            found = stored[(layer, entity)]
+        return found
 
     # Bronze.
 
-    def _bronze_frame(self, raw: RawInputs, entity: str) -> tuple[DataFrame, T.StructType | None]:
-        if entity == "business":
-            return raw.read_business(self.spark), None
-        if entity == "review":
-            return raw.read_review(self.spark), None
-        if entity == "user":
-            return raw.read_user(self.spark), None
-        return raw.read_state(self.spark), None
+    def _raw_frame(self, raw: RawInputs, entity: str) -> DataFrame:
+        return {
+            "business": raw.read_business,
+            "review": raw.read_review,
+            "user": raw.read_user,
+            "state": raw.read_state,
+        }[entity](self.spark)
 
     def load_bronze(self, raw: RawInputs, entity: str) -> LoadCount:
         """Filter one raw input into its bronze table (full refresh) and count the load."""
-        source, _ = self._bronze_frame(raw, entity)
-        source, read_obs = _observed(source, f"bronze_{entity}_read")
+        source, read_obs = _observed(self._raw_frame(raw, entity), f"bronze_{entity}_read")
         step = {
             "business": bronze.bronze_business,
             "review": lambda df: bronze.bronze_review(df, self.cutoff),
@@ -209,6 +227,7 @@ class Warehouse:
         """Bronze then silver for the four inputs."""
         counts = [self.load_bronze(raw, e) for e in ENTITIES]
         counts += [self.clean_silver(e) for e in ENTITIES]
+        self.save_load_counts()
         return counts
 
     def run(self, raw: RawInputs) -> DataFrame:

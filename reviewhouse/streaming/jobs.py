@@ -187,11 +187,12 @@ def start_dedup(
     def keep_first(
         key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
         if state.exists:
             return
+        parts = list(batches)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
         state.update((True,))
-        yield rows.sort_values(order, kind="stable").head(1)
+        yield rows if len(rows) == 1 else rows.sort_values(order, kind="stable").head(1)
 
     deduped = bronze_stream(spark, tables).groupBy("review_id").applyInPandasWithState(
         keep_first,
