@@ -208,3 +208,28 @@ def friend_list_integrity(profiles: DataFrame) -> DataFrame:
         F.count_if(F.col("_known").isNull()).alias("unknown_friends"),
         F.bool_or(F.col("friend_id") == F.col("user_id")).alias("self_listed"),
     )
+
+
+def reviewer_rating_gap(profiles: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per reviewer with rated reviews: stated average rating against the mean of its review stars.
+
+    The stated average is the largest over the reviewer's profile rows (an
+    export can repeat a profile); the gap is review mean minus stated average.
+    """
+    stated = (
+        profiles.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.max("average_stars").alias("stated_average"))
+    )
+    rated = (
+        fact.where(F.col("stars").isNotNull())
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("review_avg"))
+    )
+    return stated.join(rated, "user_id").select(
+        "user_id",
+        "stated_average",
+        "reviews",
+        "review_avg",
+        (F.col("review_avg") - F.col("stated_average")).alias("gap"),
+    )

@@ -136,3 +136,41 @@ def invalid_review_dates(raw_review: DataFrame, cutoff: str = DEFAULT_CUTOFF) ->
         F.when(F.col("date").isNull(), F.lit("missing")).otherwise(F.lit("malformed")).alias("reason"),
         F.coalesce(F.col("date") > F.lit(cutoff), F.lit(False)).alias("passes_cutoff"),
     )
+
+
+# Inner runs of ASCII whitespace, folded to one space when comparing city names.
+_INNER_SPACES = r"[ \t\n\x0B\f\r]+"
+
+
+def listing_recrawl_conflicts(listings: DataFrame) -> DataFrame:
+    """Business ids whose listing rows disagree, with the spread of the disagreeing fields.
+
+    A re-crawl can deliver one id twice with other stars, review counts, names
+    or city spelling; nothing says which is newer. One row per id having at
+    least two distinct (name, city, state, stars, review_count, is_open)
+    versions.
+    """
+    version = F.struct("name", "city", "state", "stars", "review_count", "is_open")
+    per_id = listings.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("listing_rows"),
+        F.count_distinct(version).alias("versions"),
+        F.count_distinct("name").alias("names"),
+        F.min("stars").alias("min_stars"),
+        F.max("stars").alias("max_stars"),
+        F.min("review_count").alias("min_review_count"),
+        F.max("review_count").alias("max_review_count"),
+    )
+    return per_id.where(F.col("versions") >= 2)
+
+
+def city_name_variants(silver_business: DataFrame) -> DataFrame:
+    """City names typed more than one way (case, outer or repeated whitespace), with counts."""
+    named = silver_business.where(F.col("city").isNotNull()).select(
+        "city",
+        F.regexp_replace(normalize_label("city"), _INNER_SPACES, " ").alias("city_name"),
+    )
+    return (
+        named.groupBy("city_name")
+        .agg(F.count_distinct("city").alias("variants"), F.count(F.lit(1)).alias("listings"))
+        .where(F.col("variants") >= 2)
+    )

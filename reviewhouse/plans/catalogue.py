@@ -599,3 +599,22 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
         lay.bridge_business_category,
         lay.dim_category,
     )
+
+
+# Further checks.
+
+
+def listing_recrawl_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Business ids whose crawled listing rows disagree, with the spread of values."""
+    return checks.listing_recrawl_conflicts(layers(spark, folder).raw_business)
+
+
+def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """City names spelled more than one way in the silver listings."""
+    return checks.city_name_variants(layers(spark, folder).silver_business)
+
+
+def reviewer_rating_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Stated average rating of each reviewer against the mean of its reviews."""
+    lay = layers(spark, folder)
+    return analyses.reviewer_rating_gap(lay.raw_user, lay.fact_review)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reviewhouse import schemas
 from reviewhouse.operators import bronze, gold, silver
+from reviewhouse.session import path_exists
 from reviewhouse.sources import RawInputs, overwrite_table, read_table, register_view
 
 ENTITIES = ("business", "review", "user", "state")
@@ -84,31 +85,24 @@ class Warehouse:
         self._loads[(count.layer, count.entity)] = count
 
     def save_load_counts(self) -> None:
-        """Store the counts of this run's loads next to the tables (one small write)."""
+        """Store this run's load counts next to the tables, one partition per load."""
         if not self._loads:
             return
-        known = {(c.layer, c.entity): c for c in self.stored_load_counts()}
-        known.update(self._loads)
-        rows = [(c.layer, c.entity, c.rows_read, c.rows_kept) for c in known.values()]
-        self.spark.createDataFrame(rows, LOAD_COUNT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            self.path("_meta", "load_counts")
-        )
-
-    def stored_load_counts(self) -> list[LoadCount]:
-        try:
-            rows = read_table(self.spark, self.path("_meta", "load_counts"), LOAD_COUNT_SCHEMA).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return [LoadCount(r.layer, r.entity, r.rows_read, r.rows_kept) for r in rows]
+        rows = [(c.layer, c.entity, c.rows_read, c.rows_kept) for c in self._loads.values()]
+        self.spark.createDataFrame(rows, LOAD_COUNT_SCHEMA).coalesce(1).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("layer", "entity").parquet(self.path("_meta", "load_counts"))
 
     def recorded(self, layer: str, entity: str) -> LoadCount:
+        """The counts of a load of this run, else the ones stored when that load last ran."""
         found = self._loads.get((layer, entity))
-        if found is None:
-            stored = {(c.layer, c.entity): c for c in self.stored_load_counts()}
-            found = stored[(layer, entity)]
-        return found
+        if found is not None:
+            return found
+        where = f"{self.path('_meta', 'load_counts')}/layer={layer}/entity={entity}"
+        if not path_exists(self.spark, where):
+            raise RuntimeError(f"no {layer} {entity} load has been recorded under {self.root}")
+        row = self.spark.read.parquet(where).collect()[0]
+        return LoadCount(layer, entity, row.rows_read, row.rows_kept)
 
     # Bronze.
 

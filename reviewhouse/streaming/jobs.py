@@ -25,6 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewhouse import schemas
 from reviewhouse.functions import parse_review_time
+from reviewhouse.session import path_exists
 from reviewhouse.streaming.feed import (
     ARRIVAL_COLUMNS,
     REVIEW_COLUMNS,
@@ -118,12 +119,9 @@ def finish(query: StreamingQuery) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All committed batch folders of a batch-partitioned table (empty when none yet)."""
-    try:
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 # Ingest.
@@ -211,12 +209,7 @@ def start_dedup(
 
 
 def dedup_table(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    try:
-        return spark.read.schema(ARRIVED_REVIEW).parquet(tables.dedup)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], ARRIVED_REVIEW)
-        raise
+    return read_batches(spark, tables.dedup, ARRIVED_REVIEW)
 
 
 # Running aggregates merged into versioned tables.

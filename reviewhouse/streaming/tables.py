@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewhouse.session import path_exists
+
 _VERSION_DIR = re.compile(r"/version=(\d+)/")
 
 
@@ -26,12 +28,9 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """Committed versions, found from the table's file listing."""
-        try:
-            files = self.spark.read.schema(self.schema).parquet(self.path).inputFiles()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return []
-            raise
+        if not path_exists(self.spark, self.path):
+            return []
+        files = self.spark.read.schema(self.schema).parquet(self.path).inputFiles()
         found = {int(m.group(1)) for f in files for m in [_VERSION_DIR.search(f)] if m}
         return sorted(found)
 
