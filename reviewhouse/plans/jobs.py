@@ -215,6 +215,21 @@ class Warehouse:
         counts.append((SUMMARY_VIEW, _count(obs)))
         return self.spark.createDataFrame(counts, "table_name string, row_count long")
 
+    def stored_layers(self) -> "Layers":
+        """The model over the stored silver and gold tables, for measures and reports.
+
+        At scale the warehouse is built once and every report reads the stored
+        gold tables instead of re-deriving them from the raw files.
+        """
+        from reviewhouse.plans.layers import Layers
+
+        layers = Layers(self.spark, None, as_of=self.as_of, cutoff=self.cutoff)
+        for entity in ENTITIES:
+            layers._stored[f"silver_{entity}"] = self.silver_table(entity)
+        for name in GOLD_TABLES:
+            layers._stored[name] = self.gold_table(name)
+        return layers
+
     # Everything.
 
     def load_all(self, raw: RawInputs) -> list[LoadCount]:
