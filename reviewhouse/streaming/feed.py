@@ -60,8 +60,3 @@ def invalid_reason() -> Column:
         .when(F.col("date").isNull(), F.lit("missing_date"))
         .otherwise(F.lit("malformed_date"))
     )
-
-
-def contract_columns(df: DataFrame) -> DataFrame:
-    """The nine review columns in feed order."""
-    return df.select(*REVIEW_COLUMNS)
