@@ -35,14 +35,26 @@ def silver_business(bronze: DataFrame) -> DataFrame:
     )
 
 
-def silver_user(bronze: DataFrame) -> DataFrame:
-    """Profiles with a review_count; all 22 fields kept, compliments included."""
-    return bronze.where(F.col("review_count").isNotNull()).select(*schemas.BRONZE_USER_COLUMNS)
+# Narrow staging projections: profile fields without compliments, and review
+# keys with stars and date only. Gold needs more (compliments, text, votes), so
+# the default silver tables keep every bronze column.
+PROFILE_COLUMNS = [
+    "user_id", "name", "review_count", "member_since", "friends", "useful", "funny", "cool",
+    "fans", "elite", "average_stars",
+]
+REVIEW_KEY_COLUMNS = ["review_id", "user_id", "business_id", "stars", "date"]
 
 
-def silver_review(bronze: DataFrame) -> DataFrame:
-    """All bronze reviews plus ``review_month`` ('yyyy-MM' prefix of the date), the storage partition."""
-    return bronze.select(
-        *schemas.BRONZE_REVIEW_COLUMNS,
-        F.substring("date", 1, 7).alias("review_month"),
-    )
+def silver_user(bronze: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Profiles with a review_count; all 22 fields kept (compliments included) unless ``columns`` narrows them."""
+    kept = columns or schemas.BRONZE_USER_COLUMNS
+    return bronze.where(F.col("review_count").isNotNull()).select(*kept)
+
+
+def silver_review(bronze: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Bronze reviews plus ``review_month`` ('yyyy-MM' prefix of the date), the storage partition.
+
+    Every bronze column is kept unless ``columns`` narrows them.
+    """
+    kept = columns or schemas.BRONZE_REVIEW_COLUMNS
+    return bronze.select(*kept, F.substring("date", 1, 7).alias("review_month"))

@@ -15,6 +15,7 @@ runs give identical rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewhouse.operators import (
     analyses,
@@ -26,13 +27,21 @@ from reviewhouse.operators import (
     merge,
     models,
     reports,
+    silver,
     sketches,
 )
 from reviewhouse.plans.jobs import Warehouse, load_counts_frame
 from reviewhouse.plans.layers import Layers
 from reviewhouse import schemas
 from reviewhouse.session import SNAPSHOT_CONF, warehouse_root
-from reviewhouse.sources import RawInputs, overwrite_table, read_table
+from reviewhouse.sources import (
+    RawInputs,
+    overwrite_table,
+    read_inferred,
+    read_pushed,
+    read_table,
+    save_table,
+)
 from reviewhouse.streaming import jobs as stream_jobs
 from reviewhouse.streaming.tables import VersionedTable
 
@@ -618,3 +627,42 @@ def reviewer_rating_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Stated average rating of each reviewer against the mean of its reviews."""
     lay = layers(spark, folder)
     return analyses.reviewer_rating_gap(lay.raw_user, lay.fact_review)
+
+
+# Scans and sinks on their own.
+
+
+def scan_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The state lookup read with the schema its file carries."""
+    return read_inferred(spark, RawInputs.in_folder(folder).state)
+
+
+def scan_pushdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings with a review count, reading only the silver columns, filter pushed to the scan."""
+    columns = ["business_id", "state", "name", "categories", "city", "stars", "review_count"]
+    return read_pushed(
+        spark,
+        RawInputs.in_folder(folder).business,
+        schemas.RAW_BUSINESS,
+        columns,
+        F.col("review_count").isNotNull(),
+    )
+
+
+def sink_overwrite_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The silver state table saved as a named catalog table (replaced on rerun) and read back."""
+    lay = layers(spark, folder)
+    location = warehouse_root(spark, folder) + "/catalog/silver_state"
+    return save_table(lay.silver_state, "reviewhouse_silver_state", location)
+
+
+def silver_user_profile_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver profiles narrowed to the eleven profile fields (no compliment counters)."""
+    lay = layers(spark, folder)
+    return silver.silver_user(lay.bronze_user, silver.PROFILE_COLUMNS)
+
+
+def silver_review_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver reviews narrowed to ids, stars and date, with the month partition value."""
+    lay = layers(spark, folder)
+    return silver.silver_review(lay.bronze_review, silver.REVIEW_KEY_COLUMNS)

@@ -1,18 +1,22 @@
 """Readers of the raw inputs and writers of stored tables."""
 
-from reviewhouse.sources.raw import RawInputs, read_input
+from reviewhouse.sources.raw import RawInputs, read_inferred, read_input, read_pushed
 from reviewhouse.sources.sinks import (
     overwrite_table,
     read_table,
     register_view,
+    save_table,
     write_partitioned,
 )
 
 __all__ = [
     "RawInputs",
     "overwrite_table",
+    "read_inferred",
     "read_input",
+    "read_pushed",
     "read_table",
     "register_view",
+    "save_table",
     "write_partitioned",
 ]

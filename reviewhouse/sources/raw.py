@@ -69,3 +69,29 @@ class RawInputs:
     def read_state(self, spark: SparkSession) -> DataFrame:
         """The lookup, every value as text."""
         return read_input(spark, self.state, schemas.RAW_STATE, self.state_fmt or self.fmt)
+
+
+def read_inferred(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a staged table whose schema comes from the data itself (Parquet footers, JSON sampling).
+
+    Only for tables this library wrote or that carry their own schema; raw
+    exports go through :func:`read_input` with a declared schema.
+    """
+    return spark.read.format(fmt).load(path)
+
+
+def read_pushed(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    columns: list[str],
+    predicate,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Read only ``columns`` of the rows matching ``predicate``; both reach the file scan.
+
+    The predicate is applied before the projection, so the reader receives it as
+    a pushed filter and the read schema holds the listed columns plus those the
+    predicate needs.
+    """
+    return read_input(spark, path, schema, fmt).where(predicate).select(*columns)

@@ -55,3 +55,13 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as a session view and return the view read whole."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def save_table(df: DataFrame, name: str, location: str, fmt: str = "parquet") -> DataFrame:
+    """Create or replace the named catalog table ``name`` stored at ``location``; return it.
+
+    The table is external (its files live at ``location``), so replacing it
+    never touches the session's default warehouse folder.
+    """
+    df.write.mode("overwrite").format(fmt).option("path", location).saveAsTable(name)
+    return df.sparkSession.table(name)
