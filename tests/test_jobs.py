@@ -45,3 +45,12 @@ def test_reports_over_stored_gold_match_the_lazy_chain(spark, scratch_dir):
         stored.dim_business_data, stored.dim_state_mapping, stored.fact_business_data, stored.fact_review
     )
     assert as_bag(got.collect()) == as_bag(catalogue.report_regional(spark, folder).collect())
+
+
+def test_named_table_sink_replaces_on_rerun(spark):
+    folder = sample("sf0.001")
+    first = catalogue.sink_overwrite_table(spark, folder).collect()
+    second = catalogue.sink_overwrite_table(spark, folder).collect()
+    assert as_bag(first) == as_bag(second)
+    assert spark.catalog.tableExists("reviewhouse_silver_state")
+    assert len(second) == catalogue.silver_state_clean(spark, folder).count()

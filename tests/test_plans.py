@@ -73,3 +73,12 @@ def test_summary_aggregates_reviews_before_the_join(spark):
     join_at = physical.find("Join")
     # The partial aggregate over reviews appears below (after, in the printed tree) the join.
     assert join_at >= 0 and "HashAggregate" in physical[join_at:]
+
+
+def test_pushed_scan_reads_only_the_listed_columns(spark):
+    df = catalogue.scan_pushdown(spark, sample("sf0.001"))
+    text = plan_text(df)
+    assert "PushedFilters: [IsNotNull(review_count)]" in text
+    read_schema = next(line for line in text.splitlines() if "ReadSchema" in line)
+    for dropped in ("attributes", "hours", "latitude", "postal_code", "is_open"):
+        assert dropped not in read_schema
