@@ -82,16 +82,20 @@ def influence_rank(
     damping: float = DAMPING,
     tolerance: float = 2e-5,
     max_rounds: int = 1000,
+    rounds_per_cut: int = 5,
 ) -> DataFrame:
     """PageRank over the directed friend graph; dangling nodes spread their rank evenly.
 
-    Power iteration from the uniform vector. Each round is a single write job:
-    the edge table joined with the current shares and summed by target. The
-    rank held by dangling nodes and the largest relative move of any rank are
-    observed on that job and carried into the next round as constants, so no
-    round reads the ranks twice. Iteration stops when no rank moves by more
-    than ``tolerance`` relative to itself; with damping 0.85 the remaining
-    error is then below 6 x ``tolerance``.
+    The iteration runs without the dangling term, y <- (1-d)/N + d * P y, whose
+    fixed point is proportional to the PageRank vector (the dangling mass only
+    adds a uniform source, which scales the solution); the ranks are y divided
+    by its sum. Each round is one join of the edge table with the current shares
+    and a sum by target, and reads the previous round once, so
+    ``rounds_per_cut`` rounds run as one job that ends in a lineage cut. The
+    largest relative move of any rank over those rounds and the sum of y are
+    observed on that write. Iteration stops when nothing moves by more than
+    ``tolerance``; with damping 0.85 the remaining error is then below
+    6 x ``tolerance``.
     """
     spark = profiles.sparkSession
     edges = cut_lineage(directed_edges(profiles), "rank-edges")
@@ -100,35 +104,36 @@ def influence_rank(
         "id", F.coalesce("out", F.lit(0)).alias("out")
     )
     counted = Observation("rank-nodes")
-    nodes = nodes.observe(
-        counted, F.count(F.lit(1)).alias("n"), F.count_if(F.col("out") == 0).alias("dangling")
-    )
-    nodes = cut_lineage(nodes, "rank-nodes")
+    nodes = cut_lineage(nodes.observe(counted, F.count(F.lit(1)).alias("n")), "rank-nodes")
     n = counted.get["n"]
     if n == 0:
         return spark.createDataFrame([], "user_id string, rank double")
-    base = (1.0 - damping) / n
+    base = F.lit((1.0 - damping) / n)
     ranks = nodes.select("id", "out", F.lit(1.0 / n).alias("rank"))
-    dangling_mass = counted.get["dangling"] / n
-    for _ in range(max_rounds):
-        shares = ranks.where(F.col("out") > 0).select(
-            F.col("id").alias("src"), (F.col("rank") / F.col("out")).alias("share")
-        )
-        inflow = edges.join(shares, "src").groupBy("dst").agg(F.sum("share").alias("inflow"))
-        spread = F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling_mass / n)
-        stepped = ranks.join(inflow.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", "out", (F.lit(base) + F.lit(damping) * spread).alias("rank"), F.col("rank").alias("before")
-        )
-        watch = Observation("rank-round")
-        stepped = stepped.observe(
+    total = 1.0
+    done = 0
+    while True:
+        start = ranks.select("id", "out", F.col("rank").alias("start"))
+        current = start.select("id", "out", F.col("start").alias("rank"))
+        for _ in range(rounds_per_cut):
+            shares = current.where(F.col("out") > 0).select(
+                F.col("id").alias("src"), (F.col("rank") / F.col("out")).alias("share")
+            )
+            inflow = edges.join(shares, "src").groupBy("dst").agg(F.sum("share").alias("inflow"))
+            current = start.join(inflow.withColumnRenamed("dst", "id"), "id", "left").select(
+                "id", "out", "start", (base + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")
+            )
+        watch = Observation("rank-block")
+        current = current.observe(
             watch,
-            F.sum(F.when(F.col("out") == 0, F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"),
-            F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank")).alias("moved"),
+            F.max(F.abs(F.col("rank") - F.col("start")) / F.col("rank")).alias("moved"),
+            F.sum("rank").alias("total"),
         )
-        ranks = cut_lineage(stepped.select("id", "out", "rank"), "rank-round")
-        dangling_mass = watch.get["dangling"]
+        ranks = cut_lineage(current.select("id", "out", "rank"), "rank-round")
+        done += rounds_per_cut
+        total = watch.get["total"]
         if watch.get["moved"] <= tolerance:
             break
-    else:
-        raise RuntimeError(f"influence rank did not converge in {max_rounds} rounds")
-    return ranks.select(F.col("id").alias("user_id"), "rank")
+        if done >= max_rounds:
+            raise RuntimeError(f"influence rank did not converge in {max_rounds} rounds")
+    return ranks.select(F.col("id").alias("user_id"), (F.col("rank") / F.lit(total)).alias("rank"))
