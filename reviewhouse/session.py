@@ -19,13 +19,34 @@ WAREHOUSE_CONF = "spark.reviewhouse.warehouse"
 SNAPSHOT_CONF = "spark.reviewhouse.asOf"
 
 
+# Settings for a large cluster: shuffles start wide and adaptive execution
+# coalesces them to ~256 MB partitions; scans split files at 256 MB; skewed join
+# partitions above 512 MB are split; streaming state lives in RocksDB.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
 def create_session(
     app_name: str = "reviewhouse",
     master: str | None = None,
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    cluster: bool = False,
 ) -> SparkSession:
-    """Session with adaptive execution, skew-join splitting and a UTC clock."""
+    """Session with adaptive execution, skew-join splitting and a UTC clock.
+
+    ``cluster=True`` adds :data:`CLUSTER_SETTINGS`; ``extra`` overrides anything.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -39,6 +60,8 @@ def create_session(
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
+    if cluster:
+        conf.update(CLUSTER_SETTINGS)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
