@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewhouse.functions import split_trimmed
+from reviewhouse.functions import normalize_code, split_trimmed
 
 
 def business_rating_drift(fact_business: DataFrame, fact: DataFrame) -> DataFrame:
@@ -233,3 +233,51 @@ def reviewer_rating_gap(profiles: DataFrame, fact: DataFrame) -> DataFrame:
         "review_avg",
         (F.col("review_avg") - F.col("stated_average")).alias("gap"),
     )
+
+
+# Weekday names of the listing hours map, Monday first.
+WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+# Opening hours of one day as the listings publish them: 'H:M-H:M'.
+_SPAN = r"^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$"
+
+
+def listing_hours_coverage(bronze_business: DataFrame) -> DataFrame:
+    """Per normalised state and weekday: open listings publishing hours that day, and mean open hours.
+
+    A span closing at or before its opening time runs past midnight (a span
+    from a time to the same time is a full day). Spans not shaped 'H:M-H:M'
+    count as published but add no duration.
+    """
+    days = bronze_business.where(F.col("hours").isNotNull()).select(
+        normalize_code("state").alias("state"), F.explode("hours").alias("weekday", "span")
+    )
+
+    def part(i: int):
+        return F.when(F.col("span").rlike(_SPAN), F.regexp_extract("span", _SPAN, i).cast("int"))
+
+    opens = part(1) * 60 + part(2)
+    closes = part(3) * 60 + part(4)
+    minutes = F.when(closes > opens, closes - opens).otherwise(closes - opens + 1440)
+    order = F.array_position(F.array(*[F.lit(d) for d in WEEKDAYS]), F.col("weekday"))
+    return days.groupBy("state", "weekday").agg(
+        F.first(order).cast("long").alias("weekday_number"),
+        F.count(F.lit(1)).alias("listings"),
+        (F.avg(minutes) / 60.0).alias("avg_open_hours"),
+    ).select(
+        "state",
+        "weekday",
+        F.when(F.col("weekday_number") > 0, F.col("weekday_number")).alias("weekday_number"),
+        "listings",
+        "avg_open_hours",
+    )
+
+
+def review_length_by_stars(fact: DataFrame) -> DataFrame:
+    """Per review star value (NULL a group): reviews, reviews with text, mean and longest text in code points."""
+    chars = F.length("review_text")
+    return fact.groupBy("stars").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("review_text").alias("with_text"),
+        F.avg(chars).alias("avg_chars"),
+        F.max(chars).cast("long").alias("max_chars"),
+    )

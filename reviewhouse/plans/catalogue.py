@@ -666,3 +666,13 @@ def silver_review_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Silver reviews narrowed to ids, stars and date, with the month partition value."""
     lay = layers(spark, folder)
     return silver.silver_review(lay.bronze_review, silver.REVIEW_KEY_COLUMNS)
+
+
+def listing_hours_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Open listings publishing hours, and their mean open hours, per state and weekday."""
+    return analyses.listing_hours_coverage(layers(spark, folder).bronze_business)
+
+
+def review_length_by_stars(spark: SparkSession, folder: str) -> DataFrame:
+    """Review counts and text lengths per star value."""
+    return analyses.review_length_by_stars(layers(spark, folder).fact_review)
