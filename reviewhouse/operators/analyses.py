@@ -281,3 +281,25 @@ def review_length_by_stars(fact: DataFrame) -> DataFrame:
         F.avg(chars).alias("avg_chars"),
         F.max(chars).cast("long").alias("max_chars"),
     )
+
+
+def category_monthly_share(fact: DataFrame, bridge: DataFrame, dim_category: DataFrame) -> DataFrame:
+    """Per category and review month: the category's reviews and their share of all reviews that month.
+
+    A review counts for every category its business is linked to (repeated
+    links once); the month total counts every review fact row of the month.
+    Reviews are counted per (business, month) before the categories fan out.
+    """
+    per_business = fact.groupBy("business_id", "review_yearmonth").agg(F.count(F.lit(1)).alias("_rows"))
+    month_totals = per_business.groupBy("review_yearmonth").agg(F.sum("_rows").alias("month_reviews"))
+    linked = per_business.join(business_category_names(bridge, dim_category), "business_id")
+    per_category = linked.groupBy("category_name", "review_yearmonth").agg(
+        F.sum("_rows").cast("long").alias("reviews")
+    )
+    return per_category.join(month_totals, "review_yearmonth").select(
+        "category_name",
+        "review_yearmonth",
+        "reviews",
+        F.col("month_reviews").cast("long").alias("month_reviews"),
+        (F.col("reviews") / F.col("month_reviews")).alias("share"),
+    )

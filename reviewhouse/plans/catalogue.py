@@ -676,3 +676,11 @@ def listing_hours_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def review_length_by_stars(spark: SparkSession, folder: str) -> DataFrame:
     """Review counts and text lengths per star value."""
     return analyses.review_length_by_stars(layers(spark, folder).fact_review)
+
+
+def category_monthly_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's reviews per month and their share of the month's reviews."""
+    lay = layers(spark, folder)
+    return analyses.category_monthly_share(
+        lay.fact_review, lay.bridge_business_category, lay.dim_category
+    )
