@@ -12,6 +12,7 @@ from reviewhouse.sources import read_input
 
 
 def test_malformed_json_line_aborts_the_load(spark, scratch_dir):
+    # A made-up export whose second line is broken.
     path = os.path.join(scratch_dir, "business.json")
     with open(path, "w", encoding="utf-8") as fh:
         fh.write('{"business_id": "b1", "is_open": 1}\n{oops\n')
@@ -28,7 +29,7 @@ def test_csv_lookup_reads_every_value_as_text(spark, scratch_dir):
 
 
 def test_bare_review_date_fails_the_review_fact(spark):
-    # A review that passes the text cutoff but has no time of day.
+    # A made-up review that passes the text cutoff but has no time of day.
     raw = spark.createDataFrame(
         [("r1", "u1", "b1", 4.0, 0, 0, 0, "fine", "2021-03-04")], schemas.RAW_REVIEW
     )

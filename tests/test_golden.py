@@ -18,6 +18,7 @@ def _rows(schema, records):
 
 @pytest.fixture(scope="module")
 def lay(spark):
+    # Made-up states, listings, profiles and reviews, one edge case per row.
     state = [
         {"Name": " Pennsylvania ", "Abbreviation": " pa ", "Region": "Northeast"},
         {"Name": "Florida", "Abbreviation": "FL", "Region": "South"},
