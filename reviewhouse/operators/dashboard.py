@@ -23,9 +23,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewhouse.operators.reports import report_drilldown, report_category
-from reviewhouse.operators.measures import region_membership
 from reviewhouse.functions import damp_by_volume
+from reviewhouse.operators.measures import region_membership
+from reviewhouse.operators.reports import report_category, report_drilldown
 
 THRESHOLDS = (1, 2, 3, 4, 5)
 DASHBOARD_COLUMNS = [
