@@ -469,12 +469,12 @@ def friend_list_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_reviewers_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct reviewers per month (HyperLogLog++)."""
+    """Estimated distinct reviewers per month (HLL sketch)."""
     return sketches.approx_distinct_reviewers_by_month(layers(spark, folder).fact_review)
 
 
 def approx_distinct_reviewers_by_business(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct reviewers per business (HyperLogLog++)."""
+    """Estimated distinct reviewers per business (HLL sketch)."""
     return sketches.approx_distinct_reviewers_by_business(layers(spark, folder).fact_review)
 
 
