@@ -5,8 +5,8 @@ stopped job resumes where it stopped. Outputs are exactly-once:
 
 * ingest and upsert write each micro-batch into a folder named after the batch
   id (or a table version numbered by it), which a replayed batch overwrites;
-* dedup keeps the ids it has seen in Spark's state store and writes through
-  the file sink, whose commit log hides uncommitted files;
+* dedup keeps the ids it has seen in Spark's state store and writes each batch
+  into a folder named after it;
 * running aggregates keep their totals in the state store and merge the
   changed keys into a versioned table after each batch.
 """
@@ -170,6 +170,15 @@ def bronze_stream(spark: SparkSession, tables: StreamTables) -> DataFrame:
 # Dedup: keep the first-arriving copy of each review id.
 
 
+DEDUP_KEY = schemas.struct(
+    ("review_id", schemas.S),
+    ("arrival_file_time", T.TimestampType()),
+    ("arrival_file", schemas.S),
+    ("arrival_row", schemas.L),
+    ("bronze_file", schemas.S),
+)
+
+
 def start_dedup(
     spark: SparkSession, tables: StreamTables, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
@@ -177,7 +186,10 @@ def start_dedup(
 
     Seen ids live in the state store (per id, one flag), so a copy arriving in
     any later batch, or after a restart, is dropped. Within a batch the earliest
-    arrival among an id's copies wins.
+    arrival among an id's copies wins. Only the id, its arrival position and the
+    bronze file holding it pass through the Python state function; each batch
+    then picks the chosen rows, texts included, out of just those bronze files
+    and writes them to a folder named after the batch, which a replay rewrites.
     """
     order = list(ARRIVAL_COLUMNS)
 
@@ -192,20 +204,41 @@ def start_dedup(
         state.update((True,))
         yield rows if len(rows) == 1 else rows.sort_values(order, kind="stable").head(1)
 
-    deduped = bronze_stream(spark, tables).groupBy("review_id").applyInPandasWithState(
+    keys = bronze_stream(spark, tables).select(
+        "review_id", *ARRIVAL_COLUMNS, F.col("_metadata.file_path").alias("bronze_file")
+    )
+    firsts = keys.groupBy("review_id").applyInPandasWithState(
         keep_first,
-        outputStructType=ARRIVED_REVIEW,
+        outputStructType=DEDUP_KEY,
         stateStructType="seen boolean",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+
+    def write_batch(chosen: DataFrame, batch_id: int) -> None:
+        chosen = chosen.persist()
+        try:
+            # The files of one micro-batch: a listing-sized set, not rows.
+            files = [r.bronze_file for r in chosen.select("bronze_file").distinct().collect()]
+            target = f"{tables.dedup}/batch_id={batch_id}"
+            if not files:
+                spark.createDataFrame([], ARRIVED_REVIEW).write.mode("overwrite").parquet(target)
+                return
+            rows = spark.read.schema(ARRIVED_REVIEW).parquet(*files)
+            picked = rows.join(
+                chosen.select("review_id", *ARRIVAL_COLUMNS), ["review_id", *ARRIVAL_COLUMNS], "left_semi"
+            )
+            picked.write.mode("overwrite").parquet(target)
+        finally:
+            chosen.unpersist()
+
     writer = (
-        deduped.writeStream.queryName("review_dedup")
-        .format("parquet")
+        firsts.writeStream.queryName("review_dedup")
         .option("checkpointLocation", tables.checkpoint("dedup"))
         .outputMode("append")
+        .foreachBatch(write_batch)
     )
-    return _trigger(writer, available_now, interval).start(tables.dedup)
+    return _trigger(writer, available_now, interval).start()
 
 
 def dedup_table(spark: SparkSession, tables: StreamTables) -> DataFrame:
@@ -229,7 +262,11 @@ def start_business_ratings(
     spark: SparkSession, tables: StreamTables, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
     """Per business: reviews, mean stars and latest review time over the deduplicated stream."""
-    source = spark.readStream.schema(ARRIVED_REVIEW).parquet(tables.dedup)
+    source = (
+        spark.readStream.schema(ARRIVED_REVIEW)
+        .option("recursiveFileLookup", "true")
+        .parquet(tables.dedup)
+    )
     totals = (
         source.where(F.col("business_id").isNotNull())
         .groupBy("business_id")
