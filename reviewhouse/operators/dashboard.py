@@ -147,7 +147,7 @@ def reviews_page(
     counts = _long(counted, ["active_users", "users_count_reviewed", "review_count"], fixed)
 
     best = (
-        linked.join(dim_user.select("user_id"), "user_id", "left_semi")
+        linked.join(dim_user.select("user_id").distinct(), "user_id", "left_semi")
         .where(F.col("stars").isNotNull())
         .groupingSets([[ml, m, y, mo, u], [ml, m, y, u], [ml, m, u]], ml, m, y, mo, u)
         .agg(

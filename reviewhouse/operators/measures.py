@@ -36,7 +36,8 @@ def region_membership(dim_business: DataFrame, dim_state: DataFrame) -> DataFram
     lookup = bounded_broadcast(
         dim_state.select("state", "region_name"), LOOKUP_ROW_BOUND
     )
-    return dim_business.select("business_id", "state", "city").join(lookup, "state", "left")
+    members = dim_business.select("business_id", "state", "city").distinct()
+    return members.join(lookup, "state", "left")
 
 
 def business_state_join(dim_business: DataFrame, dim_state: DataFrame) -> DataFrame:
@@ -178,7 +179,7 @@ def _qualifying_users(
     if extra is not None:
         cond = cond & extra
     pairs = fact.where(cond).select(*keys, "user_id").distinct()
-    return pairs.join(dim_user.select("user_id"), "user_id", "left_semi")
+    return pairs.join(dim_user.select("user_id").distinct(), "user_id", "left_semi")
 
 
 def engaged_users(
@@ -212,7 +213,7 @@ def star_threshold_sweep(fact: DataFrame, dim_user: DataFrame) -> DataFrame:
         fact.where(F.col("stars").isNotNull())
         .groupBy("user_id")
         .agg(F.max("stars").alias("best"))
-        .join(dim_user.select("user_id"), "user_id", "left_semi")
+        .join(dim_user.select("user_id").distinct(), "user_id", "left_semi")
     )
     wide = best.agg(
         *[F.count_if(F.col("best") >= F.lit(float(t))).alias(f"t{t}") for t in range(1, 6)]
