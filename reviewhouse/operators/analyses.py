@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewhouse.functions import normalize_code, split_trimmed
+from reviewhouse.functions import normalize_code, parse_bare_date, split_trimmed
 
 
 def business_rating_drift(fact_business: DataFrame, fact: DataFrame) -> DataFrame:
@@ -303,3 +303,27 @@ def category_monthly_share(fact: DataFrame, bridge: DataFrame, dim_category: Dat
         F.col("month_reviews").cast("long").alias("month_reviews"),
         (F.col("reviews") / F.col("month_reviews")).alias("share"),
     )
+
+
+def reviewer_first_review_lag(silver_user: DataFrame, fact: DataFrame) -> DataFrame:
+    """Days from a reviewer joining to their first review in the review fact.
+
+    The join date is the date part of the profile's join time (the text before
+    a space, read as 'yyyy-M-d'); a reviewer whose rows disagree takes the
+    earliest. One row per reviewer with a join date and at least one review; a
+    negative lag means reviews dated before the profile's join time.
+    """
+    joined = (
+        silver_user.where(F.col("user_id").isNotNull())
+        .select("user_id", parse_bare_date(F.split("member_since", " ").getItem(0)).alias("joined"))
+        .groupBy("user_id")
+        .agg(F.min("joined").alias("joined"))
+        .where(F.col("joined").isNotNull())
+    )
+    first = fact.groupBy("user_id").agg(F.min("review_date").alias("first_review"))
+    return joined.join(first, "user_id").select(
+        "user_id",
+        "joined",
+        "first_review",
+        F.datediff("first_review", "joined").cast("long").alias("lag_days"),
+    )

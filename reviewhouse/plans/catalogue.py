@@ -684,3 +684,9 @@ def category_monthly_share(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.category_monthly_share(
         lay.fact_review, lay.bridge_business_category, lay.dim_category
     )
+
+
+def reviewer_first_review_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between each reviewer's join date and first review."""
+    lay = layers(spark, folder)
+    return analyses.reviewer_first_review_lag(lay.silver_user, lay.fact_review)
