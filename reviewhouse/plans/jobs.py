@@ -84,6 +84,10 @@ class Warehouse:
     def _record(self, count: LoadCount) -> None:
         self._loads[(count.layer, count.entity)] = count
 
+    def load_counts(self) -> list[LoadCount]:
+        """Counts of the loads run through this object, in run order."""
+        return list(self._loads.values())
+
     def save_load_counts(self) -> None:
         """Store this run's load counts next to the tables, one partition per load."""
         if not self._loads:
