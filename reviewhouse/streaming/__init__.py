@@ -1,0 +1 @@
+"""The review feed as Structured Streaming jobs, and the versioned tables they update."""
