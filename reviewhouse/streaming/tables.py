@@ -4,7 +4,9 @@ A ``VersionedTable`` stores each state of the table in its own ``version=N``
 folder. Batch ``N`` builds its state from the newest version below ``N`` and
 overwrites folder ``N``, so replaying a batch after a failure rewrites the same
 version from the same input: updates are applied exactly once, and a job never
-overwrites what it is reading. Readers take the newest version.
+overwrites what it is reading. Readers take the newest version whose write
+committed (its ``_SUCCESS`` marker exists), so a half-written version left by
+a crash is never read; versions are found by listing folders, not files.
 """
 
 from __future__ import annotations
@@ -15,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewhouse.session import path_exists
+from reviewhouse.session import list_subfolders, path_exists
 
-_VERSION_DIR = re.compile(r"/version=(\d+)/")
+_VERSION_DIR = re.compile(r"version=(\d+)")
 
 
 class VersionedTable:
@@ -27,11 +29,12 @@ class VersionedTable:
         self.schema = schema
 
     def versions(self) -> list[int]:
-        """Committed versions, found from the table's file listing."""
-        if not path_exists(self.spark, self.path):
-            return []
-        files = self.spark.read.schema(self.schema).parquet(self.path).inputFiles()
-        found = {int(m.group(1)) for f in files for m in [_VERSION_DIR.search(f)] if m}
+        """Committed versions: ``version=N`` folders holding a commit marker."""
+        found = []
+        for name in list_subfolders(self.spark, self.path):
+            match = _VERSION_DIR.fullmatch(name)
+            if match and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                found.append(int(match.group(1)))
         return sorted(found)
 
     def read_version(self, version: int | None) -> DataFrame:
