@@ -13,7 +13,7 @@ stopped job resumes where it stopped. Outputs are exactly-once:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -248,7 +248,11 @@ def dedup_table(spark: SparkSession, tables: StreamTables) -> DataFrame:
 # Running aggregates merged into versioned tables.
 
 
-def _merge_into(table: VersionedTable, key: str, finish_row) -> callable:
+def _merge_into(
+    table: VersionedTable, key: str, finish_row: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """A batch function replacing the changed keys' rows; batch N writes table version N."""
+
     def merge(changed: DataFrame, batch_id: int) -> None:
         update = finish_row(changed)
         current = table.before(batch_id)
