@@ -82,3 +82,14 @@ def test_pushed_scan_reads_only_the_listed_columns(spark):
     read_schema = next(line for line in text.splitlines() if "ReadSchema" in line)
     for dropped in ("attributes", "hours", "latitude", "postal_code", "is_open"):
         assert dropped not in read_schema
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["active_user_count", "engaged_users", "review_count", "business_star_histogram",
+     "top_businesses_by_state", "report_sliced", "report_elite_impact", "state_monthly_review_volume",
+     "review_hour_weekday_pattern", "business_performance_summary", "user_cohort_activity"],
+)
+def test_no_fact_rows_meet_in_a_single_partition(spark, name):
+    text = plan_text(getattr(catalogue, name)(spark, sample("sf0.001")))
+    assert "SinglePartition" not in text
