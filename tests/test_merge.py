@@ -50,3 +50,23 @@ def test_later_merge_replaces_stored_rows(spark, scratch_dir):
     update = [dict(business_id="b1", name="Renamed", review_count=1, stars=1.0), dict(business_id="b3", name="New")]
     out = merge.merge_into(table, _listings(spark, update), "business_id", merge.listing_preference(), quarantine)
     assert sorted((r.business_id, r.name) for r in out.collect()) == [("b1", "Renamed"), ("b3", "New")]
+
+
+def test_catalogue_merges_on_a_sample_folder(spark):
+    from conftest import sample
+
+    from reviewhouse.plans import catalogue
+
+    folder = sample("odd")
+    for name, source, key in (
+        ("business_listing_upsert", "business_listings", "business_id"),
+        ("user_profile_upsert", "reviewer_profiles", "user_id"),
+    ):
+        merged = getattr(catalogue, name)(spark, folder)
+        raw = spark.read.parquet(f"{folder}/{source}.parquet").select(*merged.columns)
+        rows = merged.collect()
+        ids = [getattr(r, key) for r in rows]
+        assert len(ids) == len(set(ids))
+        assert set(ids) == {getattr(r, key) for r in raw.collect() if getattr(r, key) is not None}
+        inputs = set(as_bag(raw.collect()))
+        assert all(row in inputs for row in as_bag(rows))
