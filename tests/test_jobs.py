@@ -54,3 +54,19 @@ def test_named_table_sink_replaces_on_rerun(spark):
     assert as_bag(first) == as_bag(second)
     assert spark.catalog.tableExists("reviewhouse_silver_state")
     assert len(second) == catalogue.silver_state_clean(spark, folder).count()
+
+
+def test_stored_gold_tables_equal_the_lazy_chain(spark, scratch_dir):
+    folder = sample("odd")
+    wh = Warehouse(spark, scratch_dir, as_of="2025-01-01")
+    wh.run(RawInputs.in_folder(folder))
+    lazy = catalogue.layers(spark, folder)
+    for name in GOLD_TABLES:
+        stored = wh.gold_table(name)
+        derived = getattr(lazy, name)
+        if name in ("dim_category", "bridge_business_category"):
+            # Ids are numbered per build; compare through the names they stand for.
+            stored = stored if name == "dim_category" else stored.join(wh.gold_table("dim_category"), "category_id")
+            derived = derived if name == "dim_category" else derived.join(lazy.dim_category, "category_id")
+            stored, derived = stored.select(sorted(stored.columns)), derived.select(sorted(derived.columns))
+        assert as_bag(stored.collect()) == as_bag(derived.select(*stored.columns).collect()), name
