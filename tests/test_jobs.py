@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from compare import as_bag
 from conftest import sample
 
@@ -70,3 +71,11 @@ def test_stored_gold_tables_equal_the_lazy_chain(spark, scratch_dir):
             derived = derived if name == "dim_category" else derived.join(lazy.dim_category, "category_id")
             stored, derived = stored.select(sorted(stored.columns)), derived.select(sorted(derived.columns))
         assert as_bag(stored.collect()) == as_bag(derived.select(*stored.columns).collect()), name
+
+
+@pytest.mark.parametrize("name", ["bronze_review_load", "silver_business_clean", "dim_user", "gold_layer_build"])
+def test_catalogue_jobs_replace_their_tables_on_rerun(spark, name):
+    folder = sample("sf0.001")
+    first = as_bag(getattr(catalogue, name)(spark, folder).collect())
+    second = as_bag(getattr(catalogue, name)(spark, folder).collect())
+    assert first == second
