@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reviewhouse.operators.analyses import friend_links
-from reviewhouse.session import cut_lineage
+from reviewhouse.operators.components import component_labels
+from reviewhouse.session import cut_lineage, release_cut
 
 DAMPING = 0.85
 
@@ -40,40 +41,14 @@ def undirected_edges(profiles: DataFrame) -> DataFrame:
     return d.unionByName(d.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(profiles: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Label every reviewer with the smallest id of its friend-graph component, and the size.
-
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of that
-    label. Labels only decrease and stay inside the component, and at the fixed
-    point adjacent nodes agree, so every node ends with its component's minimum.
-    Each round is one write job; the number of changed labels is observed on it.
-    """
-    nodes = cut_lineage(graph_nodes(profiles), "graph-nodes")
-    edges = cut_lineage(undirected_edges(profiles), "graph-edges")
-    labels = nodes.select("id", F.col("id").alias("label"))
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
-            F.min("label").alias("offer")
-        )
-        spread = labels.join(offered.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        jumped = spread.join(
-            spread.select(F.col("id").alias("label"), F.col("label").alias("jump")), "label", "left"
-        ).select("id", "old", F.least("label", F.coalesce("jump", "label")).alias("label"))
-        watch = Observation("component-round")
-        jumped = jumped.observe(watch, F.count_if(F.col("label") != F.col("old")).alias("changed"))
-        labels = cut_lineage(jumped.select("id", "label"), "graph-labels")
-        if watch.get["changed"] == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+def connected_components(profiles: DataFrame) -> DataFrame:
+    """Label every reviewer with the smallest id of its friend-graph component, and the size."""
+    nodes = graph_nodes(profiles)
+    linked = component_labels(directed_edges(profiles), "friends")
+    labels = nodes.join(linked, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
-        F.col("id").alias("user_id"),
-        F.col("label").alias("component_id"),
-        F.col("component_size").cast("long").alias("component_size"),
+        F.col("id").alias("user_id"), F.col("label").alias("component_id"), "component_size"
     )
 
 
@@ -81,7 +56,6 @@ def influence_rank(
     profiles: DataFrame,
     damping: float = DAMPING,
     tolerance: float = 2e-5,
-    max_rounds: int = 1000,
     rounds_per_cut: int = 5,
 ) -> DataFrame:
     """PageRank over the directed friend graph; dangling nodes spread their rank evenly.
@@ -110,8 +84,7 @@ def influence_rank(
         return spark.createDataFrame([], "user_id string, rank double")
     base = F.lit((1.0 - damping) / n)
     ranks = nodes.select("id", "out", F.lit(1.0 / n).alias("rank"))
-    total = 1.0
-    done = 0
+    stored = nodes
     while True:
         start = ranks.select("id", "out", F.col("rank").alias("start"))
         current = start.select("id", "out", F.col("start").alias("rank"))
@@ -130,10 +103,10 @@ def influence_rank(
             F.sum("rank").alias("total"),
         )
         ranks = cut_lineage(current.select("id", "out", "rank"), "rank-round")
-        done += rounds_per_cut
+        release_cut(stored)
+        stored = ranks
         total = watch.get["total"]
         if watch.get["moved"] <= tolerance:
             break
-        if done >= max_rounds:
-            raise RuntimeError(f"influence rank did not converge in {max_rounds} rounds")
+    release_cut(edges)
     return ranks.select(F.col("id").alias("user_id"), (F.col("rank") / F.lit(total)).alias("rank"))

@@ -122,12 +122,24 @@ def cut_lineage(df: DataFrame, label: str = "step") -> DataFrame:
     Used between rounds of iterative jobs: the next round starts from stored
     rows, so its plan stays small and a lost executor recomputes nothing
     before the cut. One write job, where ``checkpoint()`` would run two.
+    :func:`release_cut` removes the table once nothing reads it any more.
     """
     spark = df.sparkSession
     root = checkpoint_root(spark).rstrip("/")
     path = f"{root}/reviewhouse-{label}-{uuid.uuid4().hex}"
     df.write.mode("error").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    stored._cut_path = path
+    return stored
+
+
+def release_cut(*frames: DataFrame) -> None:
+    """Remove the tables that :func:`cut_lineage` wrote for ``frames`` in this run."""
+    for df in frames:
+        path = df.__dict__.pop("_cut_path", None)
+        if path:
+            hadoop_path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            hadoop_path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
