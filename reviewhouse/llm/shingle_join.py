@@ -9,9 +9,10 @@ Two texts are linked when their sets of five-word shingles overlap by at least
 2. Under any order of all shingles, linked sets must share one of their first
    ``n - ceil(0.75 n) + 1`` shingles. The first order puts common shingles last
    and sorts the rest by hash; only those prefixes are shuffled.
-3. Texts that share a prefix shingle are compared, first each with one leader
-   per shingle, then whatever is not yet connected with everything left. So a
-   group of thousands of near copies costs one comparison per member.
+3. Texts that share a prefix shingle are compared. Where many share one, each is
+   first compared with one leader; afterwards only those that are still not
+   connected are compared with the others. So a group of thousands of near
+   copies costs one comparison per member.
 4. A pair is dropped when sizes or bucket counts rule the overlap out, or when
    its prefixes under any of the other orders share nothing; what remains is
    verified on the whole sets.
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewhouse.llm.words import Words, column_array, fold, mix, text_slices
@@ -39,7 +40,8 @@ PERCENT = 75
 COMMON_SHINGLES = 1 << 20
 # A task reports a shingle as common when so many of its distinct texts hold it.
 COMMON_IN_TASK = 3
-BUCKETS = 128
+# Up to so many texts that share a prefix shingle are compared with one another at once.
+SMALL_GROUP = 32
 # Odd multipliers that reshuffle the hashes into further global orders.
 OTHER_ORDERS = (np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
@@ -84,6 +86,24 @@ def linked(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(left) + len(right) - shared)
 
 
+def bucket_counts(shingles: np.ndarray) -> bytes:
+    """How many shingles begin with each bit pattern; two to four of them on average."""
+    bits = max(len(shingles).bit_length() - 2, 0)
+    if not bits:
+        return bytes([min(len(shingles), 255)])
+    where = (shingles >> np.uint64(64 - bits)).astype(np.int64)
+    return np.minimum(np.bincount(where, minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
+def most_shared(left: bytes, right: bytes) -> int:
+    """An upper bound, from their bucket counts, of the shingles that two sets share."""
+    a, b = (np.frombuffer(x, np.uint8).astype(np.int64) for x in (left, right))
+    if max(a.max(), b.max()) == 255:  # a full bucket bounds nothing
+        return 1 << 62
+    size = min(len(a), len(b))
+    return int(np.minimum(a.reshape(size, -1).sum(1), b.reshape(size, -1).sum(1)).sum())
+
+
 def _signatures(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -91,10 +111,7 @@ def _signatures(width: int):
         for batch in text_slices(batches):
             sets = shingle_sets(column_array(batch), width)
             keys = [int(mix(np.array([mix(s).sum() + np.uint64(len(s))], np.uint64)).view(np.int64)[0]) for s in sets]
-            buckets = [
-                np.minimum(np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=BUCKETS), 255).astype(np.uint8).tobytes()
-                for s in sets
-            ]
+            buckets = [bucket_counts(s) for s in sets]
             fresh = [s for key, s in zip(keys, sets) if key not in seen and not seen.add(key)]
             if fresh:
                 values, counts = np.unique(np.concatenate(fresh), return_counts=True)
@@ -147,16 +164,9 @@ def _prefixes(width: int, percent: int, common: np.ndarray):
 def _overlap_possible(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            a, b = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BUCKETS) for c in ("a_buckets", "b_buckets")
-            )
-            total = (batch.column("a_n").to_numpy() + batch.column("b_n").to_numpy()).astype(np.int64)
-            low = np.minimum(a, b)
-            # A full bucket bounds nothing.
-            most = np.where((low == 255).any(1), total, low.sum(1, dtype=np.int64))
-            keep = pa.array(100 * most >= percent * (total - most))
+            rows = zip(*(batch.column(c).to_pylist() for c in ("a_buckets", "b_buckets", "total")))
+            bounds = [(min(most_shared(a, b), total), total) for a, b, total in rows]
+            keep = pa.array([100 * most >= percent * (total - most) for most, total in bounds], pa.bool_())
             yield batch.select(["a", "b"]).filter(keep)
 
     return run
@@ -224,56 +234,62 @@ def near_duplicates(
         .where("low < high")
         .select("token", "class")
         .distinct()
-        .join(classes.select("class", "n"), "class"),
+        .join(classes.select("class", "n"), "class")
+        .withColumn("holders", F.count(F.lit(1)).over(by_token)),
         "shared-shingles",
     )
 
     def links(pairs: DataFrame) -> DataFrame:
-        """The linked ones among pairs (a, b) of classes."""
+        """The linked ones among pairs (a, b, a_n, b_n) of classes."""
         fits = F.lit(100) * F.least("a_n", "b_n") >= F.lit(percent) * F.greatest("a_n", "b_n")
         sides = {s: classes.select(F.col("class").alias(s), F.col("buckets").alias(f"{s}_buckets")) for s in "ab"}
-        possible = cut_lineage(
+        possible = (
             pairs.where(fits)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.when(F.col("a") < F.col("b"), F.col("a_n")).otherwise(F.col("b_n")).alias("a_n"), F.when(F.col("a") < F.col("b"), F.col("b_n")).otherwise(F.col("a_n")).alias("b_n"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), (F.col("a_n") + F.col("b_n")).alias("total"))
             .distinct()
             .join(sides["a"], "a")
             .join(sides["b"], "b")
-            .mapInArrow(_overlap_possible(percent), "a long, b long"),
-            "possible-pairs",
+            .mapInArrow(_overlap_possible(percent), "a long, b long")
         )
-        wanted = possible.select("a", "b", F.explode(F.array("a", "b")).alias("class")).join(classes.select("class", "first"), "class")
-        with_text = wanted.join(
-            texts, F.col("first.id").eqNullSafe(F.col("id")) & (F.col("first.text_key") == F.col("text_key"))
+        wanted = cut_lineage(
+            possible.select("a", "b", F.explode(F.array("a", "b")).alias("class"))
+            .join(classes.select("class", "first.*"), "class")
+            .withColumnsRenamed({"id": "first_id", "text_key": "first_key"}),
+            "possible-pairs",
         )
+        with_text = wanted.join(texts, F.col("first_id").eqNullSafe(F.col("id")) & (F.col("first_key") == F.col("text_key")))
         both = with_text.groupBy("a", "b").agg(
             F.min(F.struct("class", "text")).getField("text").alias("a_text"),
             F.max(F.struct("class", "text")).getField("text").alias("b_text"),
         )
         found = cut_lineage(both.mapInArrow(_verify(width, percent), "a long, b long"), "links")
-        release_cut(possible)
+        release_cut(wanted)
         return found
 
-    # First each class against one leader per shingle.
-    leader = F.min(F.struct("class", "n")).over(by_token)
-    starred = shared.withColumn("leader", leader).select(
-        F.col("leader.class").alias("a"), F.col("leader.n").alias("a_n"), F.col("class").alias("b"), F.col("n").alias("b_n")
+    def within_tokens(members: DataFrame, apart: Column) -> DataFrame:
+        """Pairs of classes that share a token and meet a condition."""
+        sides = [members.select("token", *[F.col(c).alias(n) for c, n in zip(("class", "n", "label"), names)]) for names in (("a", "a_n", "a_label"), ("b", "b_n", "b_label"))]
+        close = F.lit(100) * F.least("a_n", "b_n") >= F.lit(percent) * F.greatest("a_n", "b_n")
+        return sides[0].join(sides[1], "token").where(apart & close).select("a", "b", "a_n", "b_n")
+
+    by_leader = shared.where(F.col("holders") > SMALL_GROUP).withColumn("leader", F.min(F.struct("class", "n")).over(by_token))
+    starred = by_leader.where("leader.class != class").select(
+        F.col("leader.class").alias("a"), F.col("class").alias("b"), F.col("leader.n").alias("a_n"), F.col("n").alias("b_n")
     )
-    first_links = links(starred.where("a != b"))
+    small = shared.where(F.col("holders") <= SMALL_GROUP).withColumn("label", F.col("class"))
+    first_links = links(within_tokens(small, F.col("a") < F.col("b")).unionByName(starred))
     labels = component_labels(first_links.toDF("src", "dst"), "near-copies")
-    # Then whatever shares a shingle and is not connected yet.
-    labelled = cut_lineage(
-        shared.join(labels.withColumnRenamed("id", "class"), "class", "left")
+    # In large groups, whatever is not connected yet.
+    open_groups = cut_lineage(
+        shared.where(F.col("holders") > SMALL_GROUP)
+        .join(labels.withColumnRenamed("id", "class"), "class", "left")
         .withColumn("label", F.coalesce("label", "class"))
         .withColumns({"low": F.min("label").over(by_token), "high": F.max("label").over(by_token)})
         .where("low < high")
         .select("token", "class", "n", "label"),
         "open-shingles",
     )
-    left = labelled.select("token", F.col("class").alias("a"), F.col("n").alias("a_n"), F.col("label").alias("a_label"))
-    right = labelled.select("token", F.col("class").alias("b"), F.col("n").alias("b_n"), F.col("label").alias("b_label"))
-    apart = (F.col("a") < F.col("b")) & (F.col("a_label") != F.col("b_label"))
-    close = F.lit(100) * F.least("a_n", "b_n") >= F.lit(percent) * F.greatest("a_n", "b_n")
-    rest = left.join(right, "token").where(apart & close).select("a", "b", "a_n", "b_n")
+    rest = within_tokens(open_groups, (F.col("a") < F.col("b")) & (F.col("a_label") != F.col("b_label")))
     all_links = first_links.unionByName(links(rest))
     labels = component_labels(all_links.toDF("src", "dst"), "near-copies")
     labelled_classes = (
@@ -283,7 +299,7 @@ def near_duplicates(
     )
     smallest = labelled_classes.groupBy("label").agg(F.min("first_id").alias("component_id"))
     components = labelled_classes.join(smallest, "label").select("class", "component_id")
-    release_cut(shared, labelled)
+    release_cut(shared, open_groups)
     documents_only = signatures.where("class is not null").select("id", "n", F.when(F.col("n") > 0, F.col("class")).alias("class"))
     return documents_only.join(components, "class", "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
