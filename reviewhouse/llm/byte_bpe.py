@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewhouse.llm.piece_table import PieceTable, totals_at
-from reviewhouse.llm.words import Words, column_array, text_slices
+from reviewhouse.llm.words import Words, column_array, distinct, text_slices
 
 # How the vocabulary's training split texts: contractions, letters, digits, other marks, white space.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -135,7 +135,7 @@ class ByteBpe:
         inner = np.flatnonzero(word_of[1:] == word_of[:-1])
         failed = np.zeros(len(found), bool)
         failed[word_of[inner[~self._pairs_fit(ids[inner], ids[inner + 1])]]] = True
-        if unstable := [i for i in np.unique(ids).tolist() if not self._is_stable(i)]:
+        if unstable := [i for i in distinct(ids).tolist() if not self._is_stable(i)]:
             failed[word_of[np.isin(ids, unstable)]] = True
         for k in np.flatnonzero(failed):
             found[k] = self.merge(words[k])

@@ -15,8 +15,8 @@ the bytes of the numbers.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,13 +28,14 @@ from reviewhouse.llm.piece_table import PieceTable, totals_at
 from reviewhouse.llm.words import Words, column_array, text_slices
 
 BLOCK_TOKENS = 1 << 20
-# Letter runs whose ids one Python process remembers, about 250 bytes each.
-REMEMBERED_RUNS = 400_000
 # Byte lengths of the four numbers that each control byte stands for.
 LENGTHS = np.stack([(np.arange(256) >> shift & 3) + 1 for shift in (0, 2, 4, 6)], 1).astype(np.int64)
 
-# Letters that lower-case one by one, then marks that never join a letter run.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!#-&(-;=?@\[-`{}~]*)")
+_LETTER = np.zeros(256, bool)
+_LETTER[97:123] = True
+# ASCII marks; an apostrophe is none, as it may begin a contraction.
+_MARK = np.zeros(256, bool)
+_MARK[[c for c in range(33, 127) if not chr(c).isalnum() and c != 39]] = True
 
 
 def pack_ids(ids: np.ndarray) -> bytes:
@@ -69,7 +70,11 @@ def unpack_ids(block: bytes) -> np.ndarray:
 
 
 class WordTokenizer:
-    """A tokenizers-library tokenizer that drops white space and lower-cases, with remembered words."""
+    """A tokenizers-library tokenizer that drops white space and lower-cases, with remembered pieces.
+
+    Its words end with a token of their own kind, so many words can be encoded in
+    one call and told apart afterwards.
+    """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -78,28 +83,56 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.runs: dict[str, list[int]] = {}
-        self.words = PieceTable(self._encode_words)
-
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        """Words of one letter run and marks share the ids of their parts with other words."""
-        parts = []
-        for word in words:
-            plain = _PLAIN_WORD.fullmatch(word)
-            parts.append((plain[1].lower(), plain[2]) if plain else (word, ""))
-        runs = self.runs
-        if len(runs) > REMEMBERED_RUNS:
-            runs.clear()
-        runs[""] = []
-        new = list(dict.fromkeys(run for part in parts for run in part if run not in runs))
-        runs.update(zip(new, (x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return [runs[run] + runs[marks] for run, marks in parts]
+        ending = json.loads(definition)["model"]["end_of_word_suffix"]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(ending)]] = True
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.pieces = PieceTable(self._encode_pieces)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        found: dict[int, list[int]] = {}
+        plain = [k for k, piece in enumerate(pieces) if piece.isalpha() and max(piece) < "\u0100"]
+        for a in range(0, len(plain), 1000):
+            some = plain[a : a + 1000]
+            ids = self._encode([" ".join([pieces[k] for k in some])])[0]
+            cuts = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+            if len(cuts) == len(some):
+                found.update((k, ids[x:y]) for k, x, y in zip(some, [0, *cuts], cuts))
+        others = [k for k in range(len(pieces)) if k not in found]
+        found.update(zip(others, self._encode([pieces[k] for k in others])))
+        return [found[k] for k in range(len(pieces))]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts behind one another, as the library gives them for whole texts, and each text's bounds."""
-        words = Words(texts)
-        ids, lengths = self.words.look_up(words, words.starts, words.ends)
-        return ids, totals_at(lengths, words.first)
+        """The ids of all texts behind one another, as the library gives them for whole texts, and each text's bounds.
+
+        Pieces are words, cut where letters meet marks: the tokenizer cuts there too.
+        """
+        words = Words(texts, lower=True)
+        data = words.data
+        letter, mark = _LETTER[data], _MARK[data]
+        wide = np.zeros(len(data), bool)  # last bytes of the letters U+00C0 to U+00FF
+        wide[1:] = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+        cut = np.zeros(len(data), bool)
+        cut[1:] = ((letter | wide)[:-1] & mark[1:]) | (mark[:-1] & letter[1:])
+        # Texts follow one another without a gap, so a cut may be a word's start already.
+        begins, stops = cut, cut.copy()
+        begins[words.starts] = True
+        stops[words.ends] = True
+        starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
+        ids, lengths = self.pieces.look_up(words, starts, ends)
+        bounds = totals_at(lengths, np.searchsorted(starts, words.bounds))
+        lowered = data.tobytes()
+        if not any(s in lowered for s in self.special):
+            return ids, bounds
+        result = []
+        for k, text in enumerate(texts.to_pylist()):
+            rare = text and any(s.decode() in text.lower() for s in self.special)
+            result.append(np.array(self._encode([text])[0], np.uint32) if rare else ids[bounds[k] : bounds[k + 1]])
+        return np.concatenate(result), np.concatenate([[0], np.cumsum([len(x) for x in result])])
 
 
 _tokenizers: dict[str, WordTokenizer] = {}

@@ -100,6 +100,12 @@ class Words:
         return result
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def fold(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of ``width`` successive word hashes."""
     count = max(0, len(hashes) - width + 1)
