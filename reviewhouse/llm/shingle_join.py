@@ -4,16 +4,16 @@ Two texts are linked when their sets of five-word shingles overlap by at least
 75 % (Jaccard). The join is exact:
 
 1. One pass gives each text a 64-bit key of its whole set (copies share it, so
-   they form one class), its size, and small bucket counts of its shingles.
+   they form one class), its size, and a small bitmap of its shingles.
    Shingles that many texts of a task share are noted as common.
 2. Under any order of all shingles, linked sets must share one of their first
    ``n - ceil(0.75 n) + 1`` shingles. The first order puts common shingles last
    and sorts the rest by hash; only those prefixes are shuffled.
 3. Texts that share a prefix shingle are compared. Where many share one, each is
-   first compared with one leader; afterwards only those that are still not
-   connected are compared with the others. So a group of thousands of near
-   copies costs one comparison per member.
-4. A pair is dropped when sizes or bucket counts rule the overlap out, or when
+   first compared with one leader, then those not connected yet with another
+   leader for each shingle, and only what is left after that with the others. So
+   a group of thousands of near copies costs few comparisons per member.
+4. A pair is dropped when sizes or bitmaps rule the overlap out, or when
    its prefixes under any of the other orders share nothing; what remains is
    verified on the whole sets.
 
@@ -30,16 +30,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewhouse.llm.words import Words, column_array, fold, mix, text_slices
+from reviewhouse.llm.words import Words, column_array, distinct, fold, mix, text_slices
 from reviewhouse.operators.components import component_labels
 from reviewhouse.session import cut_lineage, release_cut
 
 SHINGLE_WORDS = 5
 PERCENT = 75
 # Shingles put last in every order: at most this many, the most widely shared.
-COMMON_SHINGLES = 1 << 20
+COMMON_SHINGLES = 1 << 18
 # A task reports a shingle as common when so many of its distinct texts hold it.
-COMMON_IN_TASK = 3
+COMMON_IN_TASK = 2
 # Up to so many texts that share a prefix shingle are compared with one another at once.
 SMALL_GROUP = 32
 # Odd multipliers that reshuffle the hashes into further global orders.
@@ -58,7 +58,7 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> list[np.ndarray
     sets = []
     for begin, end in zip(words.first[:-1], words.first[1:]):
         if end - begin >= width:
-            sets.append(np.unique(shingles[begin : end - width + 1]))
+            sets.append(distinct(shingles[begin : end - width + 1]))
         elif end > begin:
             sets.append(fold(hashes[begin:end], int(end - begin)))
         else:
@@ -86,22 +86,23 @@ def linked(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(left) + len(right) - shared)
 
 
-def bucket_counts(shingles: np.ndarray) -> bytes:
-    """How many shingles begin with each bit pattern; two to four of them on average."""
-    bits = max(len(shingles).bit_length() - 2, 0)
-    if not bits:
-        return bytes([min(len(shingles), 255)])
-    where = (shingles >> np.uint64(64 - bits)).astype(np.int64)
-    return np.minimum(np.bincount(where, minlength=1 << bits), 255).astype(np.uint8).tobytes()
+def occupancy(shingles: np.ndarray) -> bytes:
+    """A bitmap of the leading bits that occur among the shingles, four to eight bits for each of them."""
+    bits = max((4 * len(shingles) - 1).bit_length(), 3)
+    flags = np.zeros(1 << bits, bool)
+    flags[(shingles >> np.uint64(64 - bits)).astype(np.int64)] = True
+    return np.packbits(flags).tobytes()
 
 
-def most_shared(left: bytes, right: bytes) -> int:
-    """An upper bound, from their bucket counts, of the shingles that two sets share."""
-    a, b = (np.frombuffer(x, np.uint8).astype(np.int64) for x in (left, right))
-    if max(a.max(), b.max()) == 255:  # a full bucket bounds nothing
-        return 1 << 62
+def most_shared(left: bytes, right: bytes, left_size: int, right_size: int) -> int:
+    """An upper bound, from their bitmaps, of the shingles that two sets share.
+
+    Each bit that only one set has stands for a shingle that the other lacks.
+    """
+    a, b = (np.unpackbits(np.frombuffer(x, np.uint8)).astype(bool) for x in (left, right))
     size = min(len(a), len(b))
-    return int(np.minimum(a.reshape(size, -1).sum(1), b.reshape(size, -1).sum(1)).sum())
+    a, b = a.reshape(size, -1).any(1), b.reshape(size, -1).any(1)
+    return min(left_size - int(np.count_nonzero(a & ~b)), right_size - int(np.count_nonzero(b & ~a)))
 
 
 def _signatures(width: int):
@@ -111,7 +112,7 @@ def _signatures(width: int):
         for batch in text_slices(batches):
             sets = shingle_sets(column_array(batch), width)
             keys = [int(mix(np.array([mix(s).sum() + np.uint64(len(s))], np.uint64)).view(np.int64)[0]) for s in sets]
-            buckets = [bucket_counts(s) for s in sets]
+            bitmaps = [occupancy(s) for s in sets]
             fresh = [s for key, s in zip(keys, sets) if key not in seen and not seen.add(key)]
             if fresh:
                 values, counts = np.unique(np.concatenate(fresh), return_counts=True)
@@ -123,10 +124,10 @@ def _signatures(width: int):
                     batch.column("text_key"),
                     pa.array(keys, pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(buckets, pa.binary()),
+                    pa.array(bitmaps, pa.binary()),
                     pa.nulls(len(sets), pa.list_(pa.int64())),
                 ],
-                ["id", "text_key", "class", "n", "buckets", "common"],
+                ["id", "text_key", "class", "n", "bitmap", "common"],
             )
         table = np.concatenate(repeated)
         values, where = np.unique(table[:, 0], return_inverse=True)
@@ -134,7 +135,7 @@ def _signatures(width: int):
         if len(common):
             yield pa.record_batch(
                 [pa.nulls(1, pa.int64())] * 4 + [pa.nulls(1, pa.binary()), pa.array([common.view(np.int64)], pa.list_(pa.int64()))],
-                ["id", "text_key", "class", "n", "buckets", "common"],
+                ["id", "text_key", "class", "n", "bitmap", "common"],
             )
 
     return run
@@ -164,8 +165,8 @@ def _prefixes(width: int, percent: int, common: np.ndarray):
 def _overlap_possible(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(batch.column(c).to_pylist() for c in ("a_buckets", "b_buckets", "total")))
-            bounds = [(min(most_shared(a, b), total), total) for a, b, total in rows]
+            columns = [batch.column(c).to_pylist() for c in ("a_bitmap", "b_bitmap", "a_size", "b_size")]
+            bounds = [(most_shared(a, b, m, n), m + n) for a, b, m, n in zip(*columns)]
             keep = pa.array([100 * most >= percent * (total - most) for most, total in bounds], pa.bool_())
             yield batch.select(["a", "b"]).filter(keep)
 
@@ -204,7 +205,7 @@ def near_duplicates(
     )
     signatures = cut_lineage(
         texts.mapInArrow(
-            _signatures(width), "id long, text_key long, class long, n long, buckets binary, common array<long>"
+            _signatures(width), "id long, text_key long, class long, n long, bitmap binary, common array<long>"
         ),
         "signatures",
     )
@@ -222,7 +223,7 @@ def near_duplicates(
     members = signatures.where("n > 0")
     classes = cut_lineage(
         members.groupBy("class").agg(
-            F.min(F.struct("id", "text_key")).alias("first"), F.max("n").alias("n"), F.min("buckets").alias("buckets")
+            F.min(F.struct("id", "text_key")).alias("first"), F.max("n").alias("n"), F.min("bitmap").alias("bitmap")
         ),
         "classes",
     )
@@ -239,13 +240,13 @@ def near_duplicates(
         "shared-shingles",
     )
 
-    def links(pairs: DataFrame) -> DataFrame:
+    def links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The linked ones among pairs (a, b, a_n, b_n) of classes."""
         fits = F.lit(100) * F.least("a_n", "b_n") >= F.lit(percent) * F.greatest("a_n", "b_n")
-        sides = {s: classes.select(F.col("class").alias(s), F.col("buckets").alias(f"{s}_buckets")) for s in "ab"}
+        sides = {s: classes.select(F.col("class").alias(s), F.col("bitmap").alias(f"{s}_bitmap"), F.col("n").alias(f"{s}_size")) for s in "ab"}
         possible = (
             pairs.where(fits)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), (F.col("a_n") + F.col("b_n")).alias("total"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
             .join(sides["a"], "a")
             .join(sides["b"], "b")
@@ -277,21 +278,36 @@ def near_duplicates(
         F.col("leader.class").alias("a"), F.col("class").alias("b"), F.col("leader.n").alias("a_n"), F.col("n").alias("b_n")
     )
     small = shared.where(F.col("holders") <= SMALL_GROUP).withColumn("label", F.col("class"))
-    first_links = links(within_tokens(small, F.col("a") < F.col("b")).unionByName(starred))
-    labels = component_labels(first_links.toDF("src", "dst"), "near-copies")
-    # In large groups, whatever is not connected yet.
-    open_groups = cut_lineage(
-        shared.where(F.col("holders") > SMALL_GROUP)
-        .join(labels.withColumnRenamed("id", "class"), "class", "left")
-        .withColumn("label", F.coalesce("label", "class"))
-        .withColumns({"low": F.min("label").over(by_token), "high": F.max("label").over(by_token)})
-        .where("low < high")
-        .select("token", "class", "n", "label"),
-        "open-shingles",
+    found = links(within_tokens(small, F.col("a") < F.col("b")).unionByName(starred), texts.hint("merge"))
+
+    def open_groups() -> DataFrame:
+        """The large groups that the links found so far do not connect."""
+        labels = component_labels(found.toDF("src", "dst"), "near-copies")
+        groups = (
+            shared.where(F.col("holders") > SMALL_GROUP)
+            .join(labels.withColumnRenamed("id", "class"), "class", "left")
+            .withColumn("label", F.coalesce("label", "class"))
+            .withColumns({"low": F.min("label").over(by_token), "high": F.max("label").over(by_token)})
+            .where("low < high")
+            .select("token", "class", "n", "label")
+        )
+        return cut_lineage(groups, "open-shingles")
+
+    groups = open_groups()
+    any_member = F.min(F.struct(F.xxhash64("class", "token"), "class", "n", "label")).over(by_token)
+    others = groups.withColumn("leader", any_member).where("leader.label != label")
+    found = found.unionByName(
+        links(
+            others.select(
+                F.col("leader.class").alias("a"), F.col("class").alias("b"), F.col("leader.n").alias("a_n"), F.col("n").alias("b_n")
+            ),
+            texts,
+        )
     )
-    rest = within_tokens(open_groups, (F.col("a") < F.col("b")) & (F.col("a_label") != F.col("b_label")))
-    all_links = first_links.unionByName(links(rest))
-    labels = component_labels(all_links.toDF("src", "dst"), "near-copies")
+    groups = open_groups()
+    rest = within_tokens(groups, (F.col("a") < F.col("b")) & (F.col("a_label") != F.col("b_label")))
+    found = found.unionByName(links(rest, texts))
+    labels = component_labels(found.toDF("src", "dst"), "near-copies")
     labelled_classes = (
         classes.select("class", F.col("first.id").alias("first_id"))
         .join(labels.withColumnRenamed("id", "class"), "class", "left")
@@ -299,7 +315,7 @@ def near_duplicates(
     )
     smallest = labelled_classes.groupBy("label").agg(F.min("first_id").alias("component_id"))
     components = labelled_classes.join(smallest, "label").select("class", "component_id")
-    release_cut(shared, open_groups)
+    release_cut(shared)
     documents_only = signatures.where("class is not null").select("id", "n", F.when(F.col("n") > 0, F.col("class")).alias("class"))
     return documents_only.join(components, "class", "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
