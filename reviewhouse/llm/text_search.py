@@ -219,8 +219,11 @@ def search(documents: DataFrame, queries: DataFrame, top: int = TOP, queries_at_
     )
     path = f"{checkpoint_root(spark).rstrip('/')}/reviewhouse-search-{uuid.uuid4().hex}"
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
+    spark.createDataFrame([], "query_id long, rank long, doc_id long, score double").write.parquet(path)
     for block in range(blocks):
         words = weighted.where(F.col("block") == block).orderBy("query_id", "word").select("query_id", "word", "weight").toArrow()
+        if not words.num_rows:
+            continue
         found = index.mapInArrow(_search(words.combine_chunks(), average, top), "query_id long, doc_id long, score double")
         ranked = found.withColumn("rank", F.row_number().over(best_first).cast("long")).where(F.col("rank") <= top)
         ranked.select("query_id", "rank", "doc_id", "score").write.mode("append").parquet(path)
