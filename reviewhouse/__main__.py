@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     build = sub.add_parser("build", help="raw exports to bronze, silver and gold")
     build.add_argument("--input", required=True)
     build.add_argument("--output", required=True)
-    build.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    build.add_argument("--format", default="parquet", choices=["parquet", "json"])
     build.add_argument("--as-of", default=None)
     query = sub.add_parser("query", help="run one catalogue query")
     query.add_argument("name", choices=query_names())

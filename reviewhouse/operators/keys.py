@@ -1,4 +1,4 @@
-"""Key helpers: gap-free surrogate ids, guarded broadcasts, key guards.
+"""Key helpers: gap-free surrogate ids, key guards.
 
 Surrogate ids are numbered 1..n in a sort order without funnelling the rows
 through one task: the rows are range-partitioned and sorted by Spark, frozen
@@ -44,16 +44,6 @@ def with_sequence_id(df: DataFrame, order_by: Sequence[Column | str], id_col: st
     )
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after checking the side has at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unhinted and the planner (with
-    adaptive execution measuring the real size) picks the join strategy.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def require_keys(df: DataFrame, *columns: str) -> DataFrame:
     """Rows with no NULL in any of ``columns``."""
     cond = F.lit(True)

@@ -14,14 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewhouse.functions import damp_by_volume, normalize_label, safe_ratio, selected_threshold
-from reviewhouse.operators.keys import bounded_broadcast
 
 # Listing rating at or above which a business counts as high-rated.
 HIGH_RATING = 4.0
 # Listed review volume at or above which the weighted score is not damped.
 VOLUME_FLOOR = 1000.0
-# The state lookup is hand-kept; a broadcast of it is checked against this bound.
-LOOKUP_ROW_BOUND = 10_000
 
 
 # Joins.
@@ -33,18 +30,14 @@ def region_membership(dim_business: DataFrame, dim_state: DataFrame) -> DataFram
     States match exactly; a row whose state has no mapping gets a NULL region, and
     a state mapped twice gives two rows.
     """
-    lookup = bounded_broadcast(
-        dim_state.select("state", "region_name"), LOOKUP_ROW_BOUND
-    )
+    lookup = dim_state.select("state", "region_name")
     members = dim_business.select("business_id", "state", "city").distinct()
     return members.join(lookup, "state", "left")
 
 
 def business_state_join(dim_business: DataFrame, dim_state: DataFrame) -> DataFrame:
     """Business rows with their state name and region; unmapped states keep NULLs."""
-    lookup = bounded_broadcast(
-        dim_state.select("state", "state_name", "region_name"), LOOKUP_ROW_BOUND
-    )
+    lookup = dim_state.select("state", "state_name", "region_name")
     return dim_business.join(lookup, "state", "left").select(
         "business_id", "name", "city", "state", "state_name", "region_name"
     )

@@ -54,7 +54,8 @@ def silver_user(bronze: DataFrame, columns: list[str] | None = None) -> DataFram
 def silver_review(bronze: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Bronze reviews plus ``review_month`` ('yyyy-MM' prefix of the date), the storage partition.
 
-    Every bronze column is kept unless ``columns`` narrows them.
+    ``columns`` narrows the result to just those bronze columns.
     """
-    kept = columns or schemas.BRONZE_REVIEW_COLUMNS
-    return bronze.select(*kept, F.substring("date", 1, 7).alias("review_month"))
+    if columns:
+        return bronze.select(*columns)
+    return bronze.select(*schemas.BRONZE_REVIEW_COLUMNS, F.substring("date", 1, 7).alias("review_month"))

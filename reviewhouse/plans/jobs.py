@@ -153,9 +153,7 @@ class Warehouse:
         kept, kept_obs = _observed(self.silver_frame(entity), f"silver_{entity}_kept")
         target = self.path("silver", entity)
         if entity == "review":
-            overwrite_table(
-                kept.repartition("review_month"), target, partition_by=["review_month"]
-            )
+            overwrite_table(kept, target, partition_by="review_month")
         else:
             overwrite_table(kept, target)
         rows_read = self.recorded("bronze", entity).rows_kept

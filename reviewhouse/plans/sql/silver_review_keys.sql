@@ -1 +1 @@
-SELECT review_id, user_id, business_id, stars, date, review_month FROM silver_review
+SELECT review_id, user_id, business_id, stars, date FROM silver_review

@@ -106,12 +106,14 @@ def _base_folder(spark: SparkSession) -> str:
 def warehouse_root(spark: SparkSession, source: str) -> str:
     """Folder holding the tables built from one input folder in this application.
 
-    The folder is keyed by the application id and the input folder, so runs of
-    different sessions never read each other's half-written tables, while
-    repeated jobs of one session replace their own tables in place.
+    The folder is keyed by the input folder. Under a configured warehouse a later
+    session finds the tables and stream progress of earlier ones; without one the
+    application id keeps each session's scratch tables apart.
     """
     where = source if "://" in source else os.path.abspath(source)
     digest = hashlib.sha1(where.encode("utf-8")).hexdigest()[:12]
+    if spark.conf.get(WAREHOUSE_CONF, None):
+        return f"{_base_folder(spark)}/{digest}"
     app = spark.sparkContext.applicationId
     return f"{_base_folder(spark)}/{app}/{digest}"
 

@@ -6,7 +6,6 @@ from reviewhouse.sources.sinks import (
     read_table,
     register_view,
     save_table,
-    write_partitioned,
 )
 
 __all__ = [
@@ -18,5 +17,4 @@ __all__ = [
     "read_table",
     "register_view",
     "save_table",
-    "write_partitioned",
 ]

@@ -46,15 +46,20 @@ class RawInputs:
 
     @classmethod
     def in_folder(cls, folder: str, fmt: str = "parquet") -> "RawInputs":
-        """The standard export layout: one file per input named after its table."""
+        """One file per input named after its table: all Parquet, or as exported.
+
+        Exports (``json``) are newline-delimited JSON, with the hand-kept lookup
+        as a CSV file with a header.
+        """
         root = folder.rstrip("/")
-        ext = {"parquet": "parquet", "json": "json", "csv": "csv"}[fmt]
+        ext, lookup = {"parquet": ("parquet", "parquet"), "json": ("json", "csv")}[fmt]
         return cls(
             business=f"{root}/business_listings.{ext}",
             review=f"{root}/review_posts.{ext}",
             user=f"{root}/reviewer_profiles.{ext}",
-            state=f"{root}/state_lookup.{ext}",
+            state=f"{root}/state_lookup.{lookup}",
             fmt=fmt,
+            state_fmt=lookup,
         )
 
     def read_business(self, spark: SparkSession) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewhouse.session import cut_lineage, release_cut
+
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns in order, cast to the declared types."""
@@ -22,24 +24,23 @@ def overwrite_table(
     path: str,
     schema: T.StructType | None = None,
     fmt: str = "parquet",
-    partition_by: list[str] | None = None,
+    partition_by: str | None = None,
 ) -> None:
-    """Replace the table at ``path`` with ``df`` (cast to ``schema`` when given)."""
-    out = conform(df, schema) if schema is not None else df
-    writer = out.write.mode("overwrite").format(fmt)
-    if partition_by:
-        # Static overwrite: the whole table is replaced, not only the partitions written.
-        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.save(path)
-
+    """Replace the table at ``path`` with ``df`` (cast to ``schema`` when given).
 
-def write_partitioned(df: DataFrame, path: str, column: str, fmt: str = "parquet") -> None:
-    """Replace the table at ``path``, one folder per value of ``column``.
-
-    Rows are first clustered by the partition value so each task writes few
-    files; the number of shuffle partitions stays with adaptive execution.
+    The rows are computed into a table of their own first, so a job that fails
+    on bad data leaves the old table as it was; replacing it is a plain copy.
+    With ``partition_by`` there is one folder per value. Rows are spread by it
+    first, and a value with many rows is split between several tasks.
     """
-    overwrite_table(df.repartition(column), path, fmt=fmt, partition_by=[column])
+    staged = cut_lineage(conform(df, schema) if schema is not None else df, "refresh")
+    if partition_by:
+        # Static overwrite: the whole table is replaced, not only the partitions written.
+        writer = staged.hint("rebalance", partition_by).write.option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").format(fmt).partitionBy(partition_by).save(path)
+    else:
+        staged.write.mode("overwrite").format(fmt).save(path)
+    release_cut(staged)
 
 
 def read_table(
