@@ -35,19 +35,15 @@ def multi_review_businesses(fact: DataFrame) -> DataFrame:
 def orphan_review_report(fact: DataFrame, dim_business: DataFrame, dim_user: DataFrame) -> DataFrame:
     """Review rows whose business or user has no dimension row: rows and distinct ids per kind.
 
-    Orphans are flagged at key grain first (distinct business ids and user ids of
-    the fact against the dimensions), so the fact itself is joined only to
-    one-row-per-key flag tables.
+    The distinct ids of both dimensions are joined to the fact in one pass.
     """
-    def flags(key: str, dim: DataFrame, name: str) -> DataFrame:
-        keys = fact.select(key).distinct()
-        known = dim.select(key).distinct().withColumn("_known", F.lit(True))
-        return keys.join(known, key, "left").select(key, F.col("_known").isNull().alias(name))
-
+    businesses = dim_business.select(F.col("business_id").alias("_business")).distinct()
+    users = dim_user.select(F.col("user_id").alias("_user")).distinct()
     tagged = (
         fact.select("review_id", "business_id", "user_id")
-        .join(flags("business_id", dim_business, "_no_business"), "business_id")
-        .join(flags("user_id", dim_user, "_no_user"), "user_id")
+        .join(businesses, F.col("business_id") == F.col("_business"), "left")
+        .join(users, F.col("user_id") == F.col("_user"), "left")
+        .withColumns({"_no_business": F.col("_business").isNull(), "_no_user": F.col("_user").isNull()})
     )
     kinds = {
         "missing_business": F.col("_no_business"),
