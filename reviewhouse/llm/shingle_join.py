@@ -13,6 +13,8 @@ Two texts are linked when their sets of five-word shingles overlap by at least
    first compared with one leader, then those not connected yet with another
    leader for each shingle, and only what is left after that with the others. So
    a group of thousands of near copies costs few comparisons per member.
+   These last comparisons take place inside the join, on parity bits, so pairs
+   that differ too much never become rows.
 4. A pair is dropped when sizes or bitmaps rule the overlap out, or when
    its prefixes under any of the other orders share nothing; what remains is
    verified on the whole sets.
@@ -42,6 +44,8 @@ COMMON_SHINGLES = 1 << 18
 COMMON_IN_TASK = 2
 # Up to so many texts that share a prefix shingle are compared with one another at once.
 SMALL_GROUP = 32
+# Bits by which members of large groups are compared: enough to tell most texts of up to a thousand words apart.
+PARITY_BITS = 1024
 # Odd multipliers that reshuffle the hashes into further global orders.
 OTHER_ORDERS = (np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
@@ -105,7 +109,24 @@ def most_shared(left: bytes, right: bytes, left_size: int, right_size: int) -> i
     return min(left_size - int(np.count_nonzero(a & ~b)), right_size - int(np.count_nonzero(b & ~a)))
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles has each value of the leading bits, as 64-bit integers.
+
+    Each bit in which two sets differ stands for a shingle that only one of them has.
+    """
+    places = (shingles >> np.uint64(65 - PARITY_BITS.bit_length())).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=PARITY_BITS).astype(np.uint8) & 1).view(np.int64)
+
+
+def differ_little(percent: int) -> Column:
+    """Whether the parity bits of sets a and b allow them to be linked."""
+    apart = sum((F.bit_count(F.col(f"a_parity{k}").bitwiseXOR(F.col(f"b_parity{k}"))) for k in range(PARITY_BITS // 64)), F.lit(0))
+    return F.lit(100 + percent) * apart <= F.lit(100 - percent) * (F.col("a_n") + F.col("b_n"))
+
+
 def _signatures(width: int):
+    names = ["id", "text_key", "class", "n", "bitmap", "parity", "common"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         repeated = [np.empty((0, 2), np.uint64)]
@@ -125,17 +146,19 @@ def _signatures(width: int):
                     pa.array(keys, pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(bitmaps, pa.binary()),
+                    pa.array([parities(s) for s in sets], pa.list_(pa.int64())),
                     pa.nulls(len(sets), pa.list_(pa.int64())),
                 ],
-                ["id", "text_key", "class", "n", "bitmap", "common"],
+                names,
             )
         table = np.concatenate(repeated)
         values, where = np.unique(table[:, 0], return_inverse=True)
         common = values[np.bincount(where, table[:, 1].astype(np.int64), len(values)) >= COMMON_IN_TASK]
         if len(common):
             yield pa.record_batch(
-                [pa.nulls(1, pa.int64())] * 4 + [pa.nulls(1, pa.binary()), pa.array([common.view(np.int64)], pa.list_(pa.int64()))],
-                ["id", "text_key", "class", "n", "bitmap", "common"],
+                [pa.nulls(1, pa.int64())] * 4
+                + [pa.nulls(1, pa.binary()), pa.nulls(1, pa.list_(pa.int64())), pa.array([common.view(np.int64)], pa.list_(pa.int64()))],
+                names,
             )
 
     return run
@@ -205,7 +228,8 @@ def near_duplicates(
     )
     signatures = cut_lineage(
         texts.mapInArrow(
-            _signatures(width), "id long, text_key long, class long, n long, bitmap binary, common array<long>"
+            _signatures(width),
+            "id long, text_key long, class long, n long, bitmap binary, parity array<long>, common array<long>",
         ),
         "signatures",
     )
@@ -223,7 +247,10 @@ def near_duplicates(
     members = signatures.where("n > 0")
     classes = cut_lineage(
         members.groupBy("class").agg(
-            F.min(F.struct("id", "text_key")).alias("first"), F.max("n").alias("n"), F.min("bitmap").alias("bitmap")
+            F.min(F.struct("id", "text_key")).alias("first"),
+            F.max("n").alias("n"),
+            F.min("bitmap").alias("bitmap"),
+            F.min("parity").alias("parity"),
         ),
         "classes",
     )
@@ -269,7 +296,10 @@ def near_duplicates(
 
     def within_tokens(members: DataFrame, apart: Column) -> DataFrame:
         """Pairs of classes that share a token and meet a condition."""
-        sides = [members.select("token", *[F.col(c).alias(n) for c, n in zip(("class", "n", "label"), names)]) for names in (("a", "a_n", "a_label"), ("b", "b_n", "b_label"))]
+        sides = [
+            members.select("token", F.col("class").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in members.columns if c not in ("token", "class")])
+            for s in "ab"
+        ]
         close = F.lit(100) * F.least("a_n", "b_n") >= F.lit(percent) * F.greatest("a_n", "b_n")
         return sides[0].join(sides[1], "token").where(apart & close).select("a", "b", "a_n", "b_n")
 
@@ -305,7 +335,11 @@ def near_duplicates(
         )
     )
     groups = open_groups()
-    rest = within_tokens(groups, (F.col("a") < F.col("b")) & (F.col("a_label") != F.col("b_label")))
+    parity = [F.col("parity")[k].alias(f"parity{k}") for k in range(PARITY_BITS // 64)]
+    rest = within_tokens(
+        groups.join(classes.select("class", *parity), "class"),
+        (F.col("a") < F.col("b")) & (F.col("a_label") != F.col("b_label")) & differ_little(percent),
+    )
     found = found.unionByName(links(rest, texts))
     labels = component_labels(found.toDF("src", "dst"), "near-copies")
     labelled_classes = (

@@ -81,6 +81,27 @@ def test_near_duplicates_match_all_pairs(documents, texts, empty):
     assert shingle_join.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_in_a_large_group_of_distant_copies(spark):
+    """Made-up copies of one text, most of them too far from one another to be linked."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(150):
+        words = list(texts[-1].split() if i % 3 == 0 and texts else base)
+        for place in rng.sample(range(len(words)), 2 if i % 3 == 0 else 5):
+            words[place] = f"x{i}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    label = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            low, high = sorted((label[a], label[b]))
+            label = [low if x == high else x for x in label]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in shingle_join.near_duplicates(rows).collect()} == dict(enumerate(label))
+    assert 20 < len(set(label)) < 140
+
+
 def test_overlap_bound_never_hides_a_shared_shingle():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 2**64, 400, np.uint64)
@@ -88,6 +109,8 @@ def test_overlap_bound_never_hides_a_shared_shingle():
         a, b = (np.unique(rng.choice(pool, rng.integers(1, 300))) for _ in "ab")
         shared = len(np.intersect1d(a, b))
         assert shared <= shingle_join.most_shared(shingle_join.occupancy(a), shingle_join.occupancy(b), len(a), len(b))
+        apart = np.bitwise_count((shingle_join.parities(a) ^ shingle_join.parities(b)).view(np.uint64)).sum()
+        assert apart <= len(a) + len(b) - 2 * shared
 
 
 def test_shared_lines_stay_in_the_first_document(documents, texts, empty):
