@@ -531,9 +531,7 @@ def review_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the review feed into bronze, invalid rows into quarantine; resumable."""
     tables = _stream_tables(spark, folder)
     stream_jobs.finish(stream_jobs.start_ingest(spark, _feed(folder), tables))
-    return stream_jobs.review_rows(
-        stream_jobs.read_batches(spark, tables.bronze, stream_jobs.ARRIVED_REVIEW)
-    )
+    return stream_jobs.review_rows(stream_jobs.bronze_table(spark, tables))
 
 
 def review_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -549,7 +547,6 @@ def streaming_business_rating_upsert(spark: SparkSession, folder: str) -> DataFr
     tables = _stream_tables(spark, folder)
     stream_jobs.finish(stream_jobs.start_ingest(spark, _feed(folder), tables))
     stream_jobs.finish(stream_jobs.start_dedup(spark, tables))
-    stream_jobs.finish(stream_jobs.start_business_ratings(spark, tables))
     table = VersionedTable(spark, tables.ratings, stream_jobs.BUSINESS_RATING)
     return table.latest().select("business_id", "reviews", "avg_stars", "last_review_at")
 

@@ -3,25 +3,24 @@
 Every job is a Structured Streaming query with its own checkpoint folder, so a
 stopped job resumes where it stopped. Outputs are exactly-once:
 
-* ingest and upsert write each micro-batch into a folder named after the batch
-  id (or a table version numbered by it), which a replayed batch overwrites;
-* dedup keeps the ids it has seen in Spark's state store and writes each batch
-  into a folder named after it;
-* running aggregates keep their totals in the state store and merge the
-  changed keys into a versioned table after each batch.
+* ingest uses Spark's file sink, whose log names the committed files: readers
+  never see what a failed attempt left behind;
+* dedup writes each micro-batch into a folder named after the batch id and, in
+  the same step, business ratings into the table version numbered by it; a
+  replayed batch overwrites both;
+* monthly totals live in the state store; each batch merges the changed keys
+  into a versioned table, as the review upsert does with its rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewhouse import schemas
 from reviewhouse.functions import parse_review_time
@@ -42,8 +41,8 @@ ARRIVED_REVIEW = schemas.struct(
     ("arrival_file", schemas.S),
     ("arrival_row", schemas.L),
 )
-QUARANTINE = schemas.struct(
-    *[(f.name, f.dataType) for f in ARRIVED_REVIEW.fields], ("reason", schemas.S)
+ARRIVALS = schemas.struct(
+    *[(f.name, f.dataType) for f in ARRIVED_REVIEW.fields], ("reason", schemas.S), ("valid", T.BooleanType())
 )
 BUSINESS_RATING = schemas.struct(
     ("business_id", schemas.S),
@@ -75,12 +74,8 @@ class StreamTables:
         return f"{self.root.rstrip('/')}/_checkpoints/{name}"
 
     @property
-    def bronze(self) -> str:
-        return self.table("bronze_review")
-
-    @property
-    def quarantine(self) -> str:
-        return self.table("quarantine_review")
+    def arrivals(self) -> str:
+        return self.table("arrived_review")
 
     @property
     def dedup(self) -> str:
@@ -117,13 +112,6 @@ def finish(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming job {query.name} failed: {error}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All committed batch folders of a batch-partitioned table (empty when none yet)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
 # Ingest.
 
 
@@ -135,114 +123,113 @@ def start_ingest(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append valid feed rows to bronze and invalid ones, with a reason, to the quarantine."""
+    """Store feed rows, the invalid ones apart and with a reason."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("_valid", is_valid_review()).persist()
-        try:
-            batch.where("_valid").drop("_valid").write.mode("overwrite").parquet(
-                f"{tables.bronze}/batch_id={batch_id}"
-            )
-            batch.where("NOT _valid").drop("_valid").withColumn("reason", invalid_reason()).write.mode(
-                "overwrite"
-            ).parquet(f"{tables.quarantine}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    stream = review_feed(spark, feed, max_files_per_trigger)
+    stream = (
+        review_feed(spark, feed, max_files_per_trigger)
+        .withColumn("valid", is_valid_review())
+        .withColumn("reason", F.when(~F.col("valid"), invalid_reason()))
+    )
     writer = (
         stream.writeStream.queryName("review_ingest")
+        .format("parquet")
+        .partitionBy("valid")
+        .option("path", tables.arrivals)
         .option("checkpointLocation", tables.checkpoint("ingest"))
-        .foreachBatch(write_batch)
     )
     return _trigger(writer, available_now, interval).start()
 
 
+def _arrivals(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    if not path_exists(spark, tables.arrivals):
+        return spark.createDataFrame([], ARRIVALS)
+    return spark.read.schema(ARRIVALS).parquet(tables.arrivals)
+
+
+def bronze_table(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    """The ingested valid rows (empty when none yet)."""
+    return _arrivals(spark, tables).where("valid").select(*ARRIVED_REVIEW.fieldNames())
+
+
+def quarantine_table(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    """The ingested invalid rows with their reasons (empty when none yet)."""
+    return _arrivals(spark, tables).where("NOT valid").drop("valid")
+
+
 def bronze_stream(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    """The ingested valid rows as a stream (new batch folders as they are committed)."""
-    return (
-        spark.readStream.schema(ARRIVED_REVIEW)
-        .option("recursiveFileLookup", "true")
-        .parquet(tables.bronze)
-    )
+    """The ingested valid rows as a stream of committed files."""
+    stored = spark.readStream.schema(ARRIVALS).parquet(tables.arrivals)
+    return stored.where("valid").select(*ARRIVED_REVIEW.fieldNames())
 
 
 # Dedup: keep the first-arriving copy of each review id.
 
 
-DEDUP_KEY = schemas.struct(
-    ("review_id", schemas.S),
-    ("arrival_file_time", T.TimestampType()),
-    ("arrival_file", schemas.S),
-    ("arrival_row", schemas.L),
-    ("bronze_file", schemas.S),
-)
+def _dedup_batches(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    """The dedup table with the batch that wrote each row (empty when none yet)."""
+    schema = schemas.struct(*[(f.name, f.dataType) for f in ARRIVED_REVIEW.fields], ("batch_id", schemas.L))
+    if not path_exists(spark, tables.dedup):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(tables.dedup)
+
+
+def dedup_table(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    return _dedup_batches(spark, tables).drop("batch_id")
 
 
 def start_dedup(
     spark: SparkSession, tables: StreamTables, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
-    """Stream the first-arriving copy of each review id into the dedup table.
-
-    Seen ids live in the state store (per id, one flag), so a copy arriving in
-    any later batch, or after a restart, is dropped. Within a batch the earliest
-    arrival among an id's copies wins. Only the id, its arrival position and the
-    bronze file holding it pass through the Python state function; each batch
-    then picks the chosen rows, texts included, out of just those bronze files
-    and writes them to a folder named after the batch, which a replay rewrites.
+    """Stream the first-arriving copy of each review id into the dedup table and business ratings.
+
+    Within a batch the earliest arrival of an id wins; ids that earlier batches
+    stored are dropped. The ratings of a batch are those before it plus its new
+    reviews, so a replayed batch counts nothing twice.
     """
-    order = list(ARRIVAL_COLUMNS)
-
-    # Defined here so it travels to the Python workers by value.
-    def keep_first(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        parts = list(batches)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        state.update((True,))
-        yield rows if len(rows) == 1 else rows.sort_values(order, kind="stable").head(1)
-
-    keys = bronze_stream(spark, tables).select(
-        "review_id", *ARRIVAL_COLUMNS, F.col("_metadata.file_path").alias("bronze_file")
-    )
-    firsts = keys.groupBy("review_id").applyInPandasWithState(
-        keep_first,
-        outputStructType=DEDUP_KEY,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    ratings = VersionedTable(spark, tables.ratings, BUSINESS_RATING)
 
-    def write_batch(chosen: DataFrame, batch_id: int) -> None:
-        chosen = chosen.persist()
-        try:
-            # The files of one micro-batch: a listing-sized set, not rows.
-            files = [r.bronze_file for r in chosen.select("bronze_file").distinct().collect()]
-            target = f"{tables.dedup}/batch_id={batch_id}"
-            if not files:
-                spark.createDataFrame([], ARRIVED_REVIEW).write.mode("overwrite").parquet(target)
-                return
-            rows = spark.read.schema(ARRIVED_REVIEW).parquet(*files)
-            picked = rows.join(
-                chosen.select("review_id", *ARRIVAL_COLUMNS), ["review_id", *ARRIVAL_COLUMNS], "left_semi"
-            )
-            picked.write.mode("overwrite").parquet(target)
-        finally:
-            chosen.unpersist()
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        target = f"{tables.dedup}/batch_id={batch_id}"
+        earlier = _dedup_batches(spark, tables).where(F.col("batch_id") < batch_id).select("review_id")
+        first = batch.groupBy("review_id").agg(
+            F.min_by(F.struct(*ARRIVED_REVIEW.fieldNames()), arrival()).alias("_row")
+        )
+        first.join(earlier, "review_id", "left_anti").select("_row.*").write.mode("overwrite").parquet(target)
+        added = business_totals(spark.read.schema(ARRIVED_REVIEW).parquet(target))
+        ratings.commit(add_totals(ratings.before(batch_id), added), batch_id)
 
     writer = (
-        firsts.writeStream.queryName("review_dedup")
+        bronze_stream(spark, tables)
+        .writeStream.queryName("review_dedup")
         .option("checkpointLocation", tables.checkpoint("dedup"))
-        .outputMode("append")
         .foreachBatch(write_batch)
     )
     return _trigger(writer, available_now, interval).start()
 
 
-def dedup_table(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return read_batches(spark, tables.dedup, ARRIVED_REVIEW)
+def business_totals(reviews: DataFrame) -> DataFrame:
+    """Reviews, star sum, rated reviews and latest review time per business."""
+    return (
+        reviews.where(F.col("business_id").isNotNull())
+        .groupBy("business_id")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.sum("stars").alias("star_sum"),
+            F.count("stars").alias("rated"),
+            F.max(parse_review_time("date")).alias("last_review_at"),
+        )
+    )
+
+
+def add_totals(current: DataFrame, added: DataFrame) -> DataFrame:
+    """The rating table after adding the totals of new reviews."""
+    return (
+        current.select(*added.columns)
+        .unionByName(added)
+        .groupBy("business_id")
+        .agg(*[F.sum(c).alias(c) for c in ("reviews", "star_sum", "rated")], F.max("last_review_at").alias("last_review_at"))
+        .withColumn("avg_stars", F.try_divide(F.col("star_sum"), F.col("rated")))
+    )
 
 
 # Running aggregates merged into versioned tables.
@@ -262,46 +249,6 @@ def _merge_into(
     return merge
 
 
-def start_business_ratings(
-    spark: SparkSession, tables: StreamTables, available_now: bool = True, interval: str | None = None
-) -> StreamingQuery:
-    """Per business: reviews, mean stars and latest review time over the deduplicated stream."""
-    source = (
-        spark.readStream.schema(ARRIVED_REVIEW)
-        .option("recursiveFileLookup", "true")
-        .parquet(tables.dedup)
-    )
-    totals = (
-        source.where(F.col("business_id").isNotNull())
-        .groupBy("business_id")
-        .agg(
-            F.count(F.lit(1)).alias("reviews"),
-            F.sum("stars").alias("star_sum"),
-            F.count("stars").alias("rated"),
-            F.max(parse_review_time("date")).alias("last_review_at"),
-        )
-    )
-
-    def finish_row(changed: DataFrame) -> DataFrame:
-        return changed.select(
-            "business_id",
-            "reviews",
-            F.try_divide(F.col("star_sum"), F.col("rated")).alias("avg_stars"),
-            "last_review_at",
-            "star_sum",
-            "rated",
-        )
-
-    table = VersionedTable(spark, tables.ratings, BUSINESS_RATING)
-    writer = (
-        totals.writeStream.queryName("business_ratings")
-        .outputMode("update")
-        .option("checkpointLocation", tables.checkpoint("ratings"))
-        .foreachBatch(_merge_into(table, "business_id", finish_row))
-    )
-    return _trigger(writer, available_now, interval).start()
-
-
 def start_monthly_counts(
     spark: SparkSession, tables: StreamTables, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:

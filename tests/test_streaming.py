@@ -72,7 +72,6 @@ def _expected():
 def _run_all(spark, feed, tables):
     jobs.finish(jobs.start_ingest(spark, feed, tables, max_files_per_trigger=1))
     jobs.finish(jobs.start_dedup(spark, tables))
-    jobs.finish(jobs.start_business_ratings(spark, tables))
     jobs.finish(jobs.start_monthly_counts(spark, tables))
     jobs.finish(jobs.start_review_upsert(spark, feed, tables, max_files_per_trigger=1))
 
@@ -91,9 +90,9 @@ def test_stream_jobs_match_brute_force(spark, scratch_dir, restart):
     _run_all(spark, feed, tables)
 
     valid, first, last = _expected()
-    bronze = jobs.review_rows(jobs.read_batches(spark, tables.bronze, jobs.ARRIVED_REVIEW))
+    bronze = jobs.review_rows(jobs.bronze_table(spark, tables))
     assert as_bag(bronze.collect()) == as_bag(valid)
-    quarantined = jobs.read_batches(spark, tables.quarantine, jobs.QUARANTINE).collect()
+    quarantined = jobs.quarantine_table(spark, tables).collect()
     assert sorted((r.review_id or "", r.reason) for r in quarantined) == [
         ("", "missing_review_id"), ("r6", "malformed_date"), ("r9", "malformed_date")
     ]
@@ -117,6 +116,38 @@ def test_stream_jobs_match_brute_force(spark, scratch_dir, restart):
     assert months == {"2021-03": (4, 4.0), "2021-04": (1, None), "2020-06": (2, 2.5), "2021-05": (1, 1.0)}
 
 
+def _forget_last_commit(tables, job):
+    """Make a job repeat its last batch, as after a crash between its write and its commit."""
+    commits = os.path.join(tables.checkpoint(job), "commits")
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_replayed_batches_count_once(spark, scratch_dir):
+    feed = os.path.join(scratch_dir, "feed")
+    tables = jobs.StreamTables(os.path.join(scratch_dir, "tables"))
+    _write_feed(feed, 3)
+    _run_all(spark, feed, tables)
+
+    def stored():
+        frames = [
+            jobs.bronze_table(spark, tables),
+            jobs.dedup_table(spark, tables),
+            VersionedTable(spark, tables.ratings, jobs.BUSINESS_RATING).latest(),
+            VersionedTable(spark, tables.months, jobs.MONTHLY_COUNT).latest(),
+            VersionedTable(spark, tables.reviews, jobs.ARRIVED_REVIEW).latest(),
+        ]
+        return [as_bag(frame.collect()) for frame in frames]
+
+    before = stored()
+    for job in ("ingest", "dedup", "months", "upsert"):
+        _forget_last_commit(tables, job)
+    _run_all(spark, feed, tables)
+    assert stored() == before
+
+
 def test_catalogue_streams_on_a_sample_folder(spark):
     from reviewhouse.plans import catalogue
 
