@@ -7,7 +7,7 @@ reviewer arrive at each join as a few pre-aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewhouse.functions import normalize_code, parse_bare_date, split_trimmed
@@ -327,3 +327,120 @@ def reviewer_first_review_lag(silver_user: DataFrame, fact: DataFrame) -> DataFr
         "first_review",
         F.datediff("first_review", "joined").cast("long").alias("lag_days"),
     )
+
+
+def business_response_to_rating(fact_business: DataFrame, fact: DataFrame) -> DataFrame:
+    """Review volume around each month of listings rated below their listed stars, and of the others.
+
+    A business is observed from three months after its first review's month to
+    three months before the latest month of all reviews. It counts as ``below``
+    in a month when the mean of its stars so far is less than its listed stars.
+    Its reviews of that month and the two before are held against those of the
+    next three. Reviews are summed per business and month before anything else.
+    """
+    monthly = (
+        fact.where(F.col("review_date").isNotNull())
+        .groupBy("business_id", (F.col("review_year") * 12 + F.month("review_date") - 1).alias("month_no"))
+        .agg(F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("star_sum"), F.count("stars").alias("rated"))
+    )
+    latest = monthly.agg(F.max("month_no")).scalar()
+    calendar = (
+        monthly.groupBy("business_id")
+        .agg(F.min("month_no").alias("first_month"))
+        .join(fact_business.where("stars is not null").select("business_id", "stars"), "business_id")
+        .withColumn("month_no", F.explode(F.sequence("first_month", latest)))
+    )
+    by_month = Window.partitionBy("business_id").orderBy("month_no")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    observed = (
+        calendar.join(monthly, ["business_id", "month_no"], "left")
+        .select(
+            "month_no",
+            "first_month",
+            "stars",
+            F.try_divide(F.sum("star_sum").over(so_far), F.sum("rated").over(so_far)).alias("mean_stars"),
+            F.coalesce(F.sum("reviews").over(by_month.rowsBetween(-2, 0)), F.lit(0)).alias("before"),
+            F.coalesce(F.sum("reviews").over(by_month.rowsBetween(1, 3)), F.lit(0)).alias("after"),
+        )
+        .where(F.col("month_no").between(F.col("first_month") + 3, latest - 3) & F.col("mean_stars").isNotNull())
+    )
+    first_day = F.make_date((F.col("month_no") / 12).cast("int"), (F.col("month_no") % 12 + 1).cast("int"), F.lit(1))
+    return (
+        observed.groupBy(
+            F.date_format(first_day, "yyyy-MM").alias("month"),
+            F.when(F.col("mean_stars") < F.col("stars"), "below").otherwise("not_below").alias("drift_group"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("businesses"),
+            F.sum("before").alias("reviews_before"),
+            F.sum("after").alias("reviews_after"),
+            F.count_if(F.col("after") < F.col("before")).alias("losing_businesses"),
+        )
+        .withColumn("volume_ratio", F.try_divide("reviews_after", "reviews_before"))
+    )
+
+
+def elite_review_effect(fact: DataFrame, fact_users: DataFrame, window_days: int = 90) -> DataFrame:
+    """Reviews and mean stars of a business before and after its first review by an elite reviewer.
+
+    The day of that review counts on neither side. ``windows_complete`` tells
+    whether both windows lie within the dates of all reviews.
+    """
+    elite = fact_users.where("is_elite").select("user_id").distinct()
+    first = (
+        fact.groupBy("business_id", "user_id")
+        .agg(F.min("review_date").alias("day"))
+        .join(elite, "user_id", "left_semi")
+        .groupBy("business_id")
+        .agg(F.min("day").alias("first_elite_date"))
+    )
+    daily = fact.groupBy("business_id", "review_date").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("star_sum"), F.count("stars").alias("rated")
+    )
+    days = F.datediff("review_date", "first_elite_date")
+    sides = {"before": days.between(-window_days, -1), "after": days.between(1, window_days)}
+
+    def total(column: str, side: str) -> Column:
+        return F.sum(F.when(sides[side], F.col(column)))
+
+    earliest, latest = (fact.agg(end("review_date")).scalar() for end in (F.min, F.max))
+    return (
+        daily.join(first, "business_id")
+        .groupBy("business_id", "first_elite_date")
+        .agg(
+            *[F.coalesce(total("reviews", s), F.lit(0)).alias(f"reviews_{s}") for s in sides],
+            *[F.try_divide(total("star_sum", s), total("rated", s)).alias(f"avg_stars_{s}") for s in sides],
+        )
+        .withColumn(
+            "windows_complete",
+            (F.date_sub("first_elite_date", window_days) >= earliest)
+            & (F.date_add("first_elite_date", window_days) <= latest),
+        )
+    )
+
+
+def review_word_ratings(fact: DataFrame, bridge: DataFrame, dim_category: DataFrame) -> DataFrame:
+    """Per category and word: rated reviews containing the word and their mean stars.
+
+    A word is a letter with the letters and combining marks right after it, in
+    lower case. Words are counted per business first; the category links then fan
+    out these counts, never the reviews.
+    """
+    rated = fact.where("stars is not null and review_text is not null").select("business_id", "stars", "review_text")
+    names = business_category_names(bridge, dim_category)
+    counts = [F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("star_sum")]
+    sums = [F.sum("reviews").alias("reviews"), F.sum("star_sum").alias("star_sum")]
+    words = F.array_distinct(F.regexp_extract_all(F.lower("review_text"), F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0)))
+    by_word = (
+        rated.select("business_id", "stars", F.explode(words).alias("word"))
+        .groupBy("business_id", "word")
+        .agg(*counts)
+        .join(names, "business_id")
+        .groupBy("category_name", "word")
+        .agg(*sums)
+    )
+    overall = rated.groupBy("business_id").agg(*counts).join(names, "business_id").groupBy("category_name").agg(*sums)
+    means = overall.select("category_name", (F.col("star_sum") / F.col("reviews")).alias("category_avg_stars"))
+    return by_word.join(means, "category_name").select(
+        "category_name", "word", "reviews", (F.col("star_sum") / F.col("reviews")).alias("avg_stars"), "category_avg_stars"
+    )

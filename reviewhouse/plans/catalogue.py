@@ -411,6 +411,24 @@ def business_rating_drift(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.business_rating_drift(lay.fact_business_data, lay.fact_review)
 
 
+def business_response_to_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Review volume after months in which listings rate below their listed stars."""
+    lay = layers(spark, folder)
+    return analyses.business_response_to_rating(lay.fact_business_data, lay.fact_review)
+
+
+def elite_review_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews of a business before and after its first elite reviewer."""
+    lay = layers(spark, folder)
+    return analyses.elite_review_effect(lay.fact_review, lay.fact_user_metrics)
+
+
+def review_word_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Words in reviews of a category with the stars that go with them."""
+    lay = layers(spark, folder)
+    return analyses.review_word_ratings(lay.fact_review, lay.bridge_business_category, lay.dim_category)
+
+
 def business_star_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Review rows per star value per business."""
     return analyses.business_star_histogram(layers(spark, folder).fact_review)
