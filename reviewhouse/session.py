@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.reviewhouse.warehouse"
 SNAPSHOT_CONF = "spark.reviewhouse.asOf"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 # Settings for a large cluster: shuffles start wide and adaptive execution
@@ -124,12 +125,19 @@ def cut_lineage(df: DataFrame, label: str = "step") -> DataFrame:
     Used between rounds of iterative jobs: the next round starts from stored
     rows, so its plan stays small and a lost executor recomputes nothing
     before the cut. One write job, where ``checkpoint()`` would run two.
+    Once the rows are stored nobody needs the shuffle files that led to them, so
+    Spark deletes these at the end of the write instead of keeping all steps' files.
     :func:`release_cut` removes the table once nothing reads it any more.
     """
     spark = df.sparkSession
     root = checkpoint_root(spark).rstrip("/")
     path = f"{root}/reviewhouse-{label}-{uuid.uuid4().hex}"
-    df.write.mode("error").parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.mode("error").parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
     stored = spark.read.schema(df.schema).parquet(path)
     stored._cut_path = path
     return stored
