@@ -334,6 +334,7 @@ def near_duplicates(
             texts,
         )
     )
+    release_cut(groups)
     groups = open_groups()
     parity = [F.col("parity")[k].alias(f"parity{k}") for k in range(PARITY_BITS // 64)]
     rest = within_tokens(
@@ -341,6 +342,7 @@ def near_duplicates(
         (F.col("a") < F.col("b")) & (F.col("a_label") != F.col("b_label")) & differ_little(percent),
     )
     found = found.unionByName(links(rest, texts))
+    release_cut(groups, shared)
     labels = component_labels(found.toDF("src", "dst"), "near-copies")
     labelled_classes = (
         classes.select("class", F.col("first.id").alias("first_id"))
@@ -349,7 +351,6 @@ def near_duplicates(
     )
     smallest = labelled_classes.groupBy("label").agg(F.min("first_id").alias("component_id"))
     components = labelled_classes.join(smallest, "label").select("class", "component_id")
-    release_cut(shared)
     documents_only = signatures.where("class is not null").select("id", "n", F.when(F.col("n") > 0, F.col("class")).alias("class"))
     return documents_only.join(components, "class", "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
