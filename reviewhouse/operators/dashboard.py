@@ -1,6 +1,6 @@
 """A full dashboard refresh: every measure under every slicer and cross-filter, as one long table.
 
-Two pages:
+Three pages:
 
 * **business**: business count, high-rated share, mean rating, listed review
   volume and weighted score for the total, each region, state and city (the
@@ -10,6 +10,8 @@ Two pages:
   review-star slicer value (or none), cross-filtered by nothing, by each region
   or by each category. Engaged users take a threshold from 1 to 5 instead of
   the star slicer, so they appear once per threshold with the slicer at "all".
+* **elite**: reviews, reviewers, businesses reached and mean stars of elite
+  reviewers, others and those without a profile, for each period and star value.
 
 Each measure is recomputed at its own level with grouping sets, never summed
 from a finer level: distinct counts over a year are not sums over its months.
@@ -90,7 +92,7 @@ def _members(
         "business_id", F.lit("all").alias("member_level"), _null_str().alias("member")
     )
     regions = region_membership(dim_business, dim_state).select(
-        "business_id", F.lit("region").alias("member_level"), F.col("region_name").alias("member")
+        "business_id", F.lit("region").alias("member_level"), F.coalesce("region_name", F.lit("(no region)")).alias("member")
     )
     categories = bridge.select("business_id", "category_id").join(
         dim_category.select("category_id", "category_name"), "category_id"
@@ -180,6 +182,42 @@ def reviews_page(
     return counts.unionByName(engaged_long)
 
 
+def elite_page(fact: DataFrame, fact_users: DataFrame) -> DataFrame:
+    """Reviews by the reviewer's elite status under every period and review-star choice."""
+    status = fact_users.groupBy("user_id").agg(F.bool_or("is_elite").alias("is_elite"))
+    partial = fact.groupBy("user_id", "business_id", "review_year", "review_yearmonth", "stars").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    member = (
+        F.when(F.col("is_elite"), "elite").when(~F.col("is_elite"), "not elite").otherwise("(no profile)")
+    )
+    tagged = partial.join(status, "user_id", "left").withColumn("member", member)
+    m, y, mo, s = (F.col(c) for c in ("member", "review_year", "review_yearmonth", "stars"))
+    # The star value is needed under its own name only as a group, so sums take a copy.
+    tagged = tagged.withColumn("_given", F.col("stars") * F.col("_rows"))
+    counted = tagged.groupingSets([[m, y, mo, s], [m, y, mo], [m, y, s], [m, y], [m, s], [m]], m, y, mo, s).agg(
+        F.sum("_rows").alias("reviews"),
+        F.count_distinct("user_id").alias("reviewers"),
+        F.count_distinct("business_id").alias("businesses_reached"),
+        F.try_divide(F.sum("_given"), F.sum(F.when(F.col("_given").isNotNull(), F.col("_rows")))).alias("avg_stars"),
+        F.grouping("review_year").alias("_g_year"),
+        F.grouping("review_yearmonth").alias("_g_month"),
+        F.grouping("stars").alias("_g_stars"),
+    )
+    level, value = _period(counted)
+    fixed = {
+        "page": F.lit("elite"),
+        "visual": F.lit("elite_impact"),
+        "period_level": level,
+        "period": value,
+        "star_filter": F.when(F.col("_g_stars") == 1, F.lit("all")).otherwise(F.format_number(F.col("stars"), 1)),
+        "threshold": F.lit(None).cast("long"),
+        "member_level": F.lit("elite_status"),
+        "member": F.col("member"),
+    }
+    return _long(counted, ["reviews", "reviewers", "businesses_reached", "avg_stars"], fixed)
+
+
 def dashboard_refresh(
     fact: DataFrame,
     dim_user: DataFrame,
@@ -188,8 +226,9 @@ def dashboard_refresh(
     fact_business: DataFrame,
     bridge: DataFrame,
     dim_category: DataFrame,
+    fact_users: DataFrame,
 ) -> DataFrame:
-    """All measures of both dashboard pages under every slicer and cross-filter value."""
+    """All measures of the dashboard pages under every slicer and cross-filter value."""
     members = _members(dim_business, dim_state, bridge, dim_category, fact)
     business = business_page(dim_business, dim_state, fact_business, bridge, dim_category, fact)
-    return business.unionByName(reviews_page(fact, dim_user, members))
+    return business.unionByName(reviews_page(fact, dim_user, members)).unionByName(elite_page(fact, fact_users))

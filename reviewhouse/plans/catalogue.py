@@ -14,6 +14,8 @@ runs give identical rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from reviewhouse.operators import (
     merge,
     models,
     reports,
+    saved_views,
     silver,
     sketches,
 )
@@ -52,6 +55,12 @@ DEFAULT_CATEGORIES = ("Restaurants", " bars")
 # Years and review stars of the default dashboard slice.
 DEFAULT_SLICE_YEARS = (2021, 2022)
 DEFAULT_SLICE_STARS = (4.0, 5.0)
+# Slicer selections of the saved dashboard views.
+DEFAULT_VIEWS = (
+    {"name": "all"},
+    {"name": "good", "years": [2022, 2023], "stars": [4.0, 5.0]},
+    {"name": "food", "categories": ["Restaurants", "Food"], "regions": ["Southeast"], "threshold": 5},
+)
 
 
 def snapshot(spark: SparkSession) -> str:
@@ -221,10 +230,10 @@ def active_user_count(spark: SparkSession, folder: str) -> DataFrame:
     return measures.active_user_count(layers(spark, folder).fact_review)
 
 
-def engaged_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Dimension users with a 4-star-or-better review, per review month."""
+def engaged_users(spark: SparkSession, folder: str, threshold: int = 4) -> DataFrame:
+    """Dimension users with a review at or above the threshold, per review month."""
     lay = layers(spark, folder)
-    return measures.engaged_users(lay.fact_review, lay.dim_user, 4)
+    return measures.engaged_users(lay.fact_review, lay.dim_user, threshold)
 
 
 def high_rated_business_pct(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,29 +305,34 @@ def business_state_join(spark: SparkSession, folder: str) -> DataFrame:
     return measures.business_state_join(lay.dim_business_data, lay.dim_state_mapping)
 
 
-def users_with_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Dimension users with a review of 4 stars or more."""
+def users_with_reviews(spark: SparkSession, folder: str, threshold: int = 4) -> DataFrame:
+    """Dimension users with a review at or above the threshold."""
     lay = layers(spark, folder)
-    return measures.users_with_reviews(lay.dim_user, lay.fact_review, 4)
+    return measures.users_with_reviews(lay.dim_user, lay.fact_review, threshold)
 
 
-def filter_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    """Reviews of businesses in the default categories (restaurants and bars)."""
+def filter_by_category(
+    spark: SparkSession, folder: str, categories: Iterable[str] = DEFAULT_CATEGORIES
+) -> DataFrame:
+    """Reviews of businesses in any chosen category (restaurants and bars by default)."""
     lay = layers(spark, folder)
     return measures.filter_by_category(
-        lay.fact_review, lay.bridge_business_category, lay.dim_category, DEFAULT_CATEGORIES
+        lay.fact_review, lay.bridge_business_category, lay.dim_category, categories
     )
 
 
 # Reports.
 
 
-def report_sliced(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly reviewers, engaged users and reviews for 2021-2022 reviews rated 4 or 5."""
+def report_sliced(
+    spark: SparkSession,
+    folder: str,
+    years: Iterable[int] | None = DEFAULT_SLICE_YEARS,
+    stars: Iterable[float] | None = DEFAULT_SLICE_STARS,
+) -> DataFrame:
+    """Monthly reviewers, engaged users and reviews of chosen years and stars (2021-2022, 4 or 5)."""
     lay = layers(spark, folder)
-    return reports.report_sliced(
-        lay.fact_review, lay.dim_user, DEFAULT_SLICE_YEARS, DEFAULT_SLICE_STARS
-    )
+    return reports.report_sliced(lay.fact_review, lay.dim_user, years, stars)
 
 
 def report_elite_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -622,6 +636,24 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
         lay.fact_business_data,
         lay.bridge_business_category,
         lay.dim_category,
+        lay.fact_user_metrics,
+    )
+
+
+def dashboard_saved_views(
+    spark: SparkSession, folder: str, views: Iterable[dict] = DEFAULT_VIEWS
+) -> DataFrame:
+    """Every dashboard measure for each saved slicer selection (fields of ``SavedView``)."""
+    lay = layers(spark, folder)
+    return saved_views.dashboard_saved_views(
+        [saved_views.SavedView(**v) for v in views],
+        lay.fact_review,
+        lay.dim_user,
+        lay.dim_business_data,
+        lay.dim_state_mapping,
+        lay.fact_business_data,
+        lay.bridge_business_category,
+        lay.dim_category,
     )
 
 

@@ -57,3 +57,21 @@ def test_yearly_distinct_counts_are_not_sums_of_months(refreshed):
             months[r.period[:4]] = months.get(r.period[:4], 0) + r.value
     assert all(years[y] <= months[y] for y in years)
     assert any(years[y] < months[y] for y in years)
+
+
+def test_elite_visual_agrees_with_the_report(spark, refreshed):
+    names = {True: "elite", False: "not elite", None: "(no profile)"}
+    cells = {(r.member, r.measure): r.value for r in refreshed
+             if r.page == "elite" and r.period_level == "all" and r.star_filter == "all"}
+    report = catalogue.report_elite_impact(spark, sample("sf0.01")).collect()
+    assert len(cells) == 4 * len(report)
+    for row in report:
+        for measure in ("reviews", "reviewers", "businesses_reached", "avg_stars"):
+            assert cells[(names[row.is_elite], measure)] == pytest.approx(row[measure])
+
+
+def test_regions_have_one_name_on_all_pages(refreshed):
+    regions = {page: {r.member for r in refreshed if r.page == page and r.member_level == "region"}
+               for page in ("business", "reviews")}
+    assert "(no region)" in regions["reviews"]
+    assert regions["reviews"] <= regions["business"]
