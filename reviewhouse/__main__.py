@@ -2,6 +2,7 @@
 
     python -m reviewhouse build --input EXPORTS --output WAREHOUSE [--as-of 2025-01-01]
     python -m reviewhouse query report_regional --input EXPORTS [--output TABLE_PATH]
+    python -m reviewhouse query report_sliced --input EXPORTS --set 'years=[2023]' --set stars=null
     python -m reviewhouse list
 
 Submit the same module with ``spark-submit`` on a cluster; the session picks up
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 
 from reviewhouse.plans import catalogue
 from reviewhouse.plans.jobs import Warehouse
@@ -29,6 +31,11 @@ def query_names() -> list[str]:
     )
 
 
+def _named_json(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    return name, json.loads(value)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="reviewhouse")
     parser.add_argument("--cluster", action="store_true", help="use the large-cluster session settings")
@@ -38,11 +45,28 @@ def main(argv: list[str] | None = None) -> None:
     build.add_argument("--output", required=True)
     build.add_argument("--format", default="parquet", choices=["parquet", "json"])
     build.add_argument("--as-of", default=None)
+    build.add_argument("--table-format", default="parquet", choices=["parquet", "orc"])
+    build.add_argument(
+        "--source",
+        action="append",
+        default=[],
+        type=_named_json,
+        metavar="NAME=JSON",
+        help="another file for one input (business, review, user, state): path, format and options",
+    )
     query = sub.add_parser("query", help="run one catalogue query")
     query.add_argument("name", choices=query_names())
     query.add_argument("--input", required=True)
     query.add_argument("--output", default=None, help="store the result as Parquet here")
     query.add_argument("--as-of", default=None)
+    query.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=_named_json,
+        metavar="NAME=JSON",
+        help="a parameter of the query, such as years, stars, threshold, categories or views",
+    )
     sub.add_parser("list", help="list the catalogue queries")
     args = parser.parse_args(argv)
 
@@ -53,12 +77,15 @@ def main(argv: list[str] | None = None) -> None:
     if args.as_of:
         spark.conf.set(SNAPSHOT_CONF, args.as_of)
     if args.command == "build":
-        wh = Warehouse(spark, args.output, as_of=args.as_of)
-        wh.run(RawInputs.in_folder(args.input, args.format))
+        wh = Warehouse(spark, args.output, as_of=args.as_of, table_format=args.table_format)
+        raw = RawInputs.in_folder(args.input, args.format)
+        for name, source in args.source:
+            raw = raw.with_source(name, **source)
+        wh.run(raw)
         for count in wh.load_counts():
             print(f"{count.layer:6s} {count.entity:8s} read {count.rows_read} kept {count.rows_kept}")
         return
-    result = getattr(catalogue, args.name)(spark, args.input)
+    result = getattr(catalogue, args.name)(spark, args.input, **dict(args.set))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

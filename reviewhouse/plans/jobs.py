@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewhouse import schemas
 from reviewhouse.operators import bronze, gold, silver
@@ -68,9 +69,11 @@ class Warehouse:
         root: str,
         as_of: dt.date | str | None = None,
         cutoff: str = bronze.DEFAULT_CUTOFF,
+        table_format: str = "parquet",
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.table_format = table_format
         self.as_of = as_of
         self.cutoff = cutoff
         self._loads: dict[tuple[str, str], LoadCount] = {}
@@ -78,6 +81,9 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def _table(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+        return read_table(self.spark, self.path(layer, name), schema, self.table_format)
+
     # Bookkeeping of observed counts: kept in memory during a run and stored
     # with the tables, so a later silver run can read what bronze wrote.
 
@@ -128,13 +134,13 @@ class Warehouse:
             "state": bronze.bronze_state,
         }[entity]
         kept, kept_obs = _observed(step(source), f"bronze_{entity}_kept")
-        overwrite_table(kept, self.path("bronze", entity))
+        overwrite_table(kept, self.path("bronze", entity), fmt=self.table_format)
         count = LoadCount("bronze", entity, _count(read_obs), _count(kept_obs))
         self._record(count)
         return count
 
     def bronze_table(self, entity: str) -> DataFrame:
-        return read_table(self.spark, self.path("bronze", entity))
+        return self._table("bronze", entity)
 
     # Silver.
 
@@ -152,19 +158,15 @@ class Warehouse:
         """Write one silver table (reviews partitioned by month) and count the load."""
         kept, kept_obs = _observed(self.silver_frame(entity), f"silver_{entity}_kept")
         target = self.path("silver", entity)
-        if entity == "review":
-            overwrite_table(kept, target, partition_by="review_month")
-        else:
-            overwrite_table(kept, target)
+        months = "review_month" if entity == "review" else None
+        overwrite_table(kept, target, fmt=self.table_format, partition_by=months)
         rows_read = self.recorded("bronze", entity).rows_kept
         count = LoadCount("silver", entity, rows_read, _count(kept_obs))
         self._record(count)
         return count
 
     def silver_table(self, entity: str) -> DataFrame:
-        if entity == "review":
-            return read_table(self.spark, self.path("silver", "review"), SILVER_REVIEW_SCHEMA)
-        return read_table(self.spark, self.path("silver", entity))
+        return self._table("silver", entity, SILVER_REVIEW_SCHEMA if entity == "review" else None)
 
     # Gold.
 
@@ -192,11 +194,11 @@ class Warehouse:
     def build_gold_table(self, name: str, frame: DataFrame | None = None) -> int:
         """Write one typed gold table (full refresh); returns the rows written."""
         df, obs = _observed(frame if frame is not None else self.gold_frame(name), f"gold_{name}")
-        overwrite_table(df, self.path("gold", name), schemas.GOLD_SCHEMAS[name])
+        overwrite_table(df, self.path("gold", name), schemas.GOLD_SCHEMAS[name], self.table_format)
         return _count(obs)
 
     def gold_table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.path("gold", name), schemas.GOLD_SCHEMAS[name])
+        return self._table("gold", name, schemas.GOLD_SCHEMAS[name])
 
     def summary_view(self) -> DataFrame:
         """Register the business performance summary over the stored gold tables and read it."""
@@ -247,6 +249,13 @@ class Warehouse:
         self.build_gold()
         return self.summary_view()
 
+    def run_and_count(self, raw: RawInputs) -> DataFrame:
+        """The whole run as :meth:`run`; returns the rows that each table and the view hold."""
+        loads = [(c.layer, c.entity, c.rows_kept) for c in self.load_all(raw)]
+        stored = self.spark.createDataFrame(loads, "layer string, object_name string, row_count long")
+        built = self.build_gold().select(F.lit("gold").alias("layer"), F.col("table_name").alias("object_name"), "row_count")
+        return stored.unionByName(built)
+
 
 def load_counts_frame(spark: SparkSession, counts: list[LoadCount]) -> DataFrame:
     return spark.createDataFrame(

@@ -7,7 +7,7 @@ file that does not fit it aborts the load (JSON and CSV run in FAILFAST mode).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -27,22 +27,27 @@ def read_input(
     if fmt == "json":
         reader = reader.option("mode", "FAILFAST").option("multiLine", "false")
     elif fmt == "csv":
-        reader = reader.option("header", "true").option("mode", "FAILFAST")
+        # With a null marker that no file holds, "" stays an empty text and only a bare gap is NULL.
+        reader = reader.option("header", "true").option("mode", "FAILFAST").option("nullValue", "\u0000")
     if options:
         reader = reader.options(**options)
     return reader.load(path)
 
 
+# An exported lookup keeps quotes doubled and line breaks inside quoted values.
+CSV_EXPORT = {"escape": '"', "multiLine": "true"}
+
+
 @dataclass(frozen=True)
 class RawInputs:
-    """Locations and format of the four raw inputs."""
+    """Location, format (Parquet unless named) and reader options of each of the four raw inputs."""
 
     business: str
     review: str
     user: str
     state: str
-    fmt: str = "parquet"
-    state_fmt: str | None = None
+    formats: dict[str, str] = field(default_factory=dict)
+    options: dict[str, dict[str, str]] = field(default_factory=dict)
 
     @classmethod
     def in_folder(cls, folder: str, fmt: str = "parquet") -> "RawInputs":
@@ -58,22 +63,36 @@ class RawInputs:
             review=f"{root}/review_posts.{ext}",
             user=f"{root}/reviewer_profiles.{ext}",
             state=f"{root}/state_lookup.{lookup}",
-            fmt=fmt,
-            state_fmt=lookup,
+            formats={"business": fmt, "review": fmt, "user": fmt, "state": lookup},
+            options={"state": CSV_EXPORT} if lookup == "csv" else {},
+        )
+
+    def with_source(
+        self, name: str, path: str, format: str = "parquet", options: dict[str, str] | None = None
+    ) -> "RawInputs":
+        """The same inputs with another file for ``name`` (business, review, user or state)."""
+        if name not in ("business", "review", "user", "state"):
+            raise ValueError(f"no raw input is called {name}")
+        formats, readers = {**self.formats, name: format}, {**self.options, name: options or {}}
+        return replace(self, **{name: path}, formats=formats, options=readers)
+
+    def _read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+        return read_input(
+            spark, getattr(self, name), schema, self.formats.get(name, "parquet"), self.options.get(name)
         )
 
     def read_business(self, spark: SparkSession) -> DataFrame:
-        return read_input(spark, self.business, schemas.RAW_BUSINESS, self.fmt)
+        return self._read(spark, "business", schemas.RAW_BUSINESS)
 
     def read_review(self, spark: SparkSession) -> DataFrame:
-        return read_input(spark, self.review, schemas.RAW_REVIEW, self.fmt)
+        return self._read(spark, "review", schemas.RAW_REVIEW)
 
     def read_user(self, spark: SparkSession) -> DataFrame:
-        return read_input(spark, self.user, schemas.RAW_USER, self.fmt)
+        return self._read(spark, "user", schemas.RAW_USER)
 
     def read_state(self, spark: SparkSession) -> DataFrame:
         """The lookup, every value as text."""
-        return read_input(spark, self.state, schemas.RAW_STATE, self.state_fmt or self.fmt)
+        return self._read(spark, "state", schemas.RAW_STATE)
 
 
 def read_inferred(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
