@@ -19,6 +19,10 @@ from reviewhouse.llm.shingle_join import near_duplicates
 from reviewhouse.session import checkpoint_root
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/documents.parquet")
+
+
 def _labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
 
@@ -29,8 +33,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose lines are mostly bad."""
-    return score_quality(docs, _labels(spark, sf_dir)).where(F.col("score") >= KEEP_SCORE).select(*docs.columns)
+    """Drop documents whose lines are mostly bad.
+
+    The model learns from the whole corpus: ``docs`` has hardly any bad ones left.
+    """
+    scored = score_quality(docs, _labels(spark, sf_dir), _documents(spark, sf_dir))
+    return scored.where(F.col("score") >= KEEP_SCORE).select(*docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +73,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents`` and return the packing."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = _documents(spark, sf_dir)
     root = f"{checkpoint_root(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{root}/{number}")

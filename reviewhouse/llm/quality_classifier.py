@@ -29,15 +29,16 @@ def _scores(model: LineCrf):
     return run
 
 
-def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def score_quality(documents: DataFrame, labels: DataFrame, training: DataFrame | None = None) -> DataFrame:
     """``documents`` with a ``score``: the share of the text, by length, expected to lie in good lines.
 
     The model labels each line from its own features and those of its
-    neighbours, and is learnt from the rated documents outside the held-out
-    fifth. Only the text counts. NULL and empty texts are one empty line and get
+    neighbours, and is learnt from the rated ones of ``training`` (doc_id, text;
+    by default ``documents``) outside the held-out fifth. Give the whole corpus
+    where ``documents`` has lost its bad ones already. Only the text counts. NULL and empty texts are one empty line and get
     that line's score. An earlier column named ``score`` is replaced.
     """
-    model = fit_from_labels(documents, labels)
+    model = fit_from_labels(documents if training is None else training, labels)
     columns = [c for c in documents.columns if c != "score"]
     row = F.struct(*[F.col(f"`{c}`") for c in columns])
     rows = documents.select(row.alias("row"), F.col("text"))

@@ -270,8 +270,20 @@ def test_quality_model_on_held_out_texts(spark):
     assert np.mean([(r.score >= quality_classifier.KEEP_SCORE) == r.quality for r in rows]) > 0.95
 
 
+def test_classifier_stage_drops_bad_texts_when_no_rated_one_is_left(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    bad = labels.where("quality = 0").select("doc_id")
+    unseen = documents.join(bad.where(line_crf.held_out(F.col("doc_id"))), "doc_id", "left_semi")
+    docs = documents.join(bad, "doc_id", "left_anti").unionByName(unseen)
+    kept = corpus_pipeline.quality_classifier(spark, docs, folder)
+    assert unseen.count() > 5 and kept.join(bad, "doc_id").count() <= 1
+    assert kept.count() > 0.9 * documents.join(bad, "doc_id", "left_anti").count()
+
+
 def test_pipeline_stages_on_odd_rows(spark, documents, labels, scratch_dir):
     labels.write.parquet(os.path.join(scratch_dir, "labels.parquet"))
+    documents.write.parquet(os.path.join(scratch_dir, "documents.parquet"))
     docs = documents
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, scratch_dir)
