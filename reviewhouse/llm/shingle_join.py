@@ -247,7 +247,8 @@ def near_duplicates(
     members = signatures.where("n > 0")
     classes = cut_lineage(
         members.groupBy("class").agg(
-            F.min(F.struct("id", "text_key")).alias("first"),
+            # NULL sorts first, so a copy without an id must come after those with one.
+            F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")).alias("first"),
             F.max("n").alias("n"),
             F.min("bitmap").alias("bitmap"),
             F.min("parity").alias("parity"),
@@ -281,8 +282,7 @@ def near_duplicates(
         )
         wanted = cut_lineage(
             possible.select("a", "b", F.explode(F.array("a", "b")).alias("class"))
-            .join(classes.select("class", "first.*"), "class")
-            .withColumnsRenamed({"id": "first_id", "text_key": "first_key"}),
+            .join(classes.select("class", F.col("first.id").alias("first_id"), F.col("first.text_key").alias("first_key")), "class"),
             "possible-pairs",
         )
         with_text = wanted.join(texts, F.col("first_id").eqNullSafe(F.col("id")) & (F.col("first_key") == F.col("text_key")))

@@ -102,6 +102,13 @@ def test_near_duplicates_in_a_large_group_of_distant_copies(spark):
     assert 20 < len(set(label)) < 140
 
 
+def test_near_duplicates_stay_together_when_a_copy_has_no_id(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(5, text), (None, text), (7, text), (3, text + " more"), (None, text + " more"), (9, "something else")]
+    found = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id) for r in found) == Counter([(5, 3), (None, 3), (7, 3), (3, 3), (None, 3), (9, 9)])
+
+
 def test_overlap_bound_never_hides_a_shared_shingle():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 2**64, 400, np.uint64)
