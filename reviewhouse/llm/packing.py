@@ -72,6 +72,11 @@ def _pack(capacity: int):
     return run
 
 
+def text_length() -> Column:
+    """Bytes of ``text`` and one end mark."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+
+
 def pack_documents(
     documents: DataFrame,
     length: Column | None = None,
@@ -88,7 +93,7 @@ def pack_documents(
     rows are packed as often as they occur; they are copies, so in different
     sequences. Rows without a source are held apart from nothing but copies.
     """
-    length = length if length is not None else F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+    length = length if length is not None else text_length()
     cluster = cluster if cluster is not None else F.xxhash64(F.lower("text"))
     rows = documents.select(
         F.col("doc_id").cast("long").alias("id"),

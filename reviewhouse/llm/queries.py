@@ -25,7 +25,7 @@ from reviewhouse.llm import (
     token_files,
 )
 from reviewhouse.llm.line_crf import held_out
-from reviewhouse.session import checkpoint_root
+from reviewhouse.session import checkpoint_root, cut_lineage
 
 # One document in so many is a query of the search over all documents.
 QUERY_EVERY = 20
@@ -81,8 +81,14 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack the corpus into training sequences."""
-    return packing.pack_documents(_documents(spark, folder))
+    """Pack the corpus into training sequences that hold no two near copies."""
+    # Without case, so that texts alike but for case are always near copies.
+    texts = _documents(spark, folder).select("doc_id", "source", F.lower("text").alias("text"), packing.text_length().alias("length"))
+    groups = shingle_join.near_duplicate_groups(texts).where(F.col("group").isNotNull()).select("id", "text_key", "group").distinct()
+    rows = texts.select("doc_id", "source", "length", F.xxhash64("text").alias("key"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("key") == F.col("text_key"))
+    clustered = rows.join(groups, same, "left").select("doc_id", "source", "length", F.coalesce("group", "key").alias("cluster"))
+    return packing.pack_documents(cut_lineage(clustered, "clusters"), F.col("length"), F.col("cluster"))
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

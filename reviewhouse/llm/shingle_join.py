@@ -222,6 +222,25 @@ def near_duplicates(
     links and gets the smallest id of its component, if any. Other columns are
     ignored, whatever their names.
     """
+    return near_duplicate_groups(documents, id_column, text_column, width, percent).select(
+        F.col("id").alias(id_column), "n_shingles", F.coalesce("first.id", "id").alias("component_id")
+    )
+
+
+def near_duplicate_groups(
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    width: int = SHINGLE_WORDS,
+    percent: int = PERCENT,
+) -> DataFrame:
+    """One row per document: ``id``, ``text_key``, ``n_shingles``, ``group`` and ``first``.
+
+    ``text_key`` is the text's ``xxhash64``; with the id it tells documents apart
+    that share an id. ``group`` is a number that exactly the documents reachable
+    through links share, and ``first`` holds the ``id`` and ``text_key`` of the
+    one with the smallest id. Both are NULL for texts without shingles.
+    """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).withColumn(
         "text_key", F.xxhash64("text")
@@ -345,13 +364,15 @@ def near_duplicates(
     release_cut(groups, shared)
     labels = component_labels(found.toDF("src", "dst"), "near-copies")
     labelled_classes = (
-        classes.select("class", F.col("first.id").alias("first_id"))
+        classes.select("class", "first")
         .join(labels.withColumnRenamed("id", "class"), "class", "left")
         .withColumn("label", F.coalesce("label", "class"))
     )
-    smallest = labelled_classes.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    components = labelled_classes.join(smallest, "label").select("class", "component_id")
-    documents_only = signatures.where("class is not null").select("id", "n", F.when(F.col("n") > 0, F.col("class")).alias("class"))
+    smallest = labelled_classes.groupBy("label").agg(F.min("first").alias("first"))
+    components = labelled_classes.select("class", "label").join(smallest, "label")
+    documents_only = signatures.where("class is not null").select(
+        "id", "text_key", "n", F.when(F.col("n") > 0, F.col("class")).alias("class")
+    )
     return documents_only.join(components, "class", "left").select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
+        "id", "text_key", F.col("n").alias("n_shingles"), F.col("label").alias("group"), "first"
     )

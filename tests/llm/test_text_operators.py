@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from reviewhouse.llm import byte_bpe, chat_format, line_crf, line_dedup, packing, quality_classifier, quality_rules
+from reviewhouse.llm import byte_bpe, chat_format, line_crf, line_dedup, packing, quality_classifier, quality_rules, queries
 from reviewhouse.llm import shingle_join, text_search, token_counts, token_files
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _text string"
@@ -221,6 +221,18 @@ def test_packing_keeps_whole_texts_and_conflicts_apart(documents, texts, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_packed_corpus_holds_near_copies_apart(spark, scratch_dir):
+    text = " ".join(f"w{i}" for i in range(60))
+    texts = [text, text + " more", text.upper(), "É é " * 3, "é É " * 3, " ", " ", "another text of a few words"]
+    rows = [(i % 7, t, f"s{i}") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch_dir}/documents.parquet")
+    packed = queries.packed_sequences(spark, scratch_dir).collect()
+    assert sorted((r.doc_id, r.length) for r in packed) == sorted((i, len(t.encode()) + 1) for i, t, _ in rows)
+    sequence = {(r.doc_id, r.length): r.sequence for r in packed}
+    at = [sequence[i, len(t.encode()) + 1] for i, t, _ in rows]
+    assert len(set(at[:3])) == 3 and at[3] != at[4] and at[5] != at[6]
+
+
 def test_chat_format_reads_back_what_was_said(spark):
     # Made-up turns that try to write the template's own marks, or lack a role or text.
     said = [
