@@ -16,6 +16,7 @@ from reviewhouse.llm.packing import pack_documents
 from reviewhouse.llm.quality_classifier import KEEP_SCORE, score_quality
 from reviewhouse.llm.quality_rules import judge_documents
 from reviewhouse.llm.shingle_join import near_duplicates
+from reviewhouse.llm.words import GAPS
 from reviewhouse.session import checkpoint_root
 
 
@@ -44,7 +45,7 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that an earlier document has, and documents of which nothing is left."""
     kept = dedup_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
-    return kept.where((F.col("n_dropped") == 0) | (F.btrim("text") != "")).select(*docs.columns)
+    return kept.where((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(GAPS)) != "")).select(*docs.columns)
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -300,6 +300,12 @@ def test_classifier_stage_drops_bad_texts_when_no_rated_one_is_left(spark):
     assert kept.count() > 0.9 * documents.join(bad, "doc_id", "left_anti").count()
 
 
+def test_nothing_stays_of_a_copy_with_blank_lines(spark):
+    text = "A first paragraph of some length\n\n\t\nA second paragraph of some length\n"
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    assert [tuple(r) for r in corpus_pipeline.line_dedup(spark, docs.withColumn("n_chars", F.lit(0)), "").select("doc_id", "text").collect()] == [(1, text)]
+
+
 def test_pipeline_stages_on_odd_rows(spark, documents, labels, scratch_dir):
     labels.write.parquet(os.path.join(scratch_dir, "labels.parquet"))
     documents.write.parquet(os.path.join(scratch_dir, "documents.parquet"))
