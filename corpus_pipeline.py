@@ -15,7 +15,7 @@ from reviewhouse.llm.line_dedup import dedup_lines
 from reviewhouse.llm.packing import pack_documents
 from reviewhouse.llm.quality_classifier import KEEP_SCORE, score_quality
 from reviewhouse.llm.quality_rules import judge_documents
-from reviewhouse.llm.shingle_join import near_duplicates
+from reviewhouse.llm.shingle_join import near_duplicate_groups
 from reviewhouse.llm.words import GAPS
 from reviewhouse.session import checkpoint_root
 
@@ -51,10 +51,14 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Rows that repeat an id are one document; rows without an id all stay.
+    Rows that repeat an id and its text are one document, different texts under
+    one id are several; rows without an id all stay.
     """
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    groups = near_duplicate_groups(docs)
+    leads = F.col("group").isNull() | ((F.col("id") == F.col("first.id")) & (F.col("text_key") == F.col("first.text_key")))
+    first = groups.where(leads).select(F.col("id").alias("first_id"), F.col("text_key").alias("first_key")).distinct()
+    same = (F.col("doc_id") == F.col("first_id")) & (F.xxhash64("text") == F.col("first_key"))
+    kept = docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
     return kept.unionByName(docs.where("doc_id is null"))
 
 

@@ -306,6 +306,14 @@ def test_nothing_stays_of_a_copy_with_blank_lines(spark):
     assert [tuple(r) for r in corpus_pipeline.line_dedup(spark, docs.withColumn("n_chars", F.lit(0)), "").select("doc_id", "text").collect()] == [(1, text)]
 
 
+def test_different_texts_under_one_id_both_stay(spark):
+    text, other = (" ".join(f"{w}{i}" for i in range(40)) for w in "ab")
+    rows = [(1, text), (1, other), (1, other), (0, text + " more"), (2, other + " more"), (None, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.near_duplicate_removal(spark, docs, "").collect()]
+    assert Counter(kept) == Counter([(0, text + " more"), (1, other), (None, text)])
+
+
 def test_pipeline_stages_on_odd_rows(spark, documents, labels, scratch_dir):
     labels.write.parquet(os.path.join(scratch_dir, "labels.parquet"))
     documents.write.parquet(os.path.join(scratch_dir, "documents.parquet"))
