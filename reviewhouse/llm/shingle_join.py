@@ -166,12 +166,17 @@ def _signatures(width: int):
 
 def _prefixes(width: int, percent: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Copies have the same prefix: one of them per task keeps their shingles' groups small.
+        seen: set[int] = set()
         for batch in text_slices(batches):
             tokens, classes = [], []
             for s in shingle_sets(column_array(batch), width):
                 if not len(s):
                     continue
                 key = mix(np.array([mix(s).sum() + np.uint64(len(s))], np.uint64)).view(np.int64)
+                if int(key[0]) in seen:
+                    continue
+                seen.add(int(key[0]))
                 if len(common):
                     late = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s
                     head = prefix(np.concatenate([s[~late], s[late]]), percent)

@@ -109,6 +109,14 @@ def test_near_duplicates_stay_together_when_a_copy_has_no_id(spark):
     assert Counter((r.doc_id, r.component_id) for r in found) == Counter([(5, 3), (None, 3), (7, 3), (3, 3), (None, 3), (9, 9)])
 
 
+def test_copies_in_a_task_give_their_prefix_once():
+    texts = [" ".join(f"{w}{i}" for i in range(40)) for w in "ab"]
+    batches = [pa.record_batch([pa.array(texts * n)], ["text"]) for n in (1, 50)]
+    prefixes = shingle_join._prefixes(5, 75, np.empty(0, np.uint64))
+    once, often = (sum(b.num_rows for b in prefixes(iter(x))) for x in (batches[:1], batches))
+    assert once == often > 0
+
+
 def test_overlap_bound_never_hides_a_shared_shingle():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 2**64, 400, np.uint64)
