@@ -17,9 +17,11 @@ from reviewhouse.llm import (
     byte_bpe,
     line_dedup,
     packing,
+    phrases,
     quality_classifier,
     quality_rules,
     shingle_join,
+    simhash,
     text_search,
     token_counts,
     token_files,
@@ -113,3 +115,14 @@ def section_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group near-duplicate documents."""
     return shingle_join.near_duplicates(_documents(spark, folder))
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose fingerprints differ in few bits."""
+    grouped = simhash.fingerprint_groups(_documents(spark, folder))
+    return grouped.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return phrases.collocations(_documents(spark, folder))
