@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from reviewhouse.session import cut_lineage
 
 
-
 def with_sequence_id(df: DataFrame, order_by: Sequence[Column | str], id_col: str) -> DataFrame:
-    """Add ``id_col`` numbering the rows 1..n in ``order_by`` order (ties in any order)."""
+    """Add ``id_col`` numbering the rows 1..n in ``order_by`` order (ties in any order).
+
+    The sorted rows are stored; ``release_cut`` on the result removes them.
+    """
     columns = df.columns
     ordered = df.orderBy(*order_by).select(
         *columns,
@@ -38,10 +40,12 @@ def with_sequence_id(df: DataFrame, order_by: Sequence[Column | str], id_col: st
     )
     # One row per partition: a size bound that does not grow with the data.
     numbered = frozen.join(F.broadcast(offsets), "_part")
-    return numbered.select(
+    result = numbered.select(
         (F.col("_offset") + (F.col("_pos") - F.col("_first")) + 1).cast("long").alias(id_col),
         *columns,
     )
+    result._cut_path = frozen._cut_path
+    return result
 
 
 def require_keys(df: DataFrame, *columns: str) -> DataFrame:

@@ -29,6 +29,7 @@ from reviewhouse.operators import (
     measures,
     merge,
     models,
+    nearest,
     reports,
     saved_views,
     silver,
@@ -36,7 +37,7 @@ from reviewhouse.operators import (
 )
 from reviewhouse.plans.jobs import Warehouse, load_counts_frame
 from reviewhouse.plans.layers import Layers
-from reviewhouse.session import SNAPSHOT_CONF, warehouse_root
+from reviewhouse.session import SNAPSHOT_CONF, cut_lineage, warehouse_root
 from reviewhouse.sources import (
     RawInputs,
     overwrite_table,
@@ -443,6 +444,15 @@ def review_word_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.review_word_ratings(lay.fact_review, lay.bridge_business_category, lay.dim_category)
 
 
+def nearest_competitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Closest business sharing a category with each open business, and both ratings."""
+    lay = layers(spark, folder)
+    # Ids are numbered per build, so both tables must come from one.
+    categories = cut_lineage(lay.dim_category, "categories")
+    bridge = gold.bridge_business_category(lay.silver_business, categories)
+    return nearest.nearest_competitor(lay.bronze_business, bridge, categories, lay.fact_business_data)
+
+
 def business_star_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Review rows per star value per business."""
     return analyses.business_star_histogram(layers(spark, folder).fact_review)
