@@ -35,6 +35,7 @@ from reviewhouse.operators import (
     silver,
     sketches,
 )
+from reviewhouse.plans.erasure import erase_reviewers
 from reviewhouse.plans.jobs import Warehouse, load_counts_frame
 from reviewhouse.plans.layers import Layers
 from reviewhouse.session import SNAPSHOT_CONF, cut_lineage, warehouse_root
@@ -56,6 +57,8 @@ DEFAULT_CATEGORIES = ("Restaurants", " bars")
 # Years and review stars of the default dashboard slice.
 DEFAULT_SLICE_YEARS = (2021, 2022)
 DEFAULT_SLICE_STARS = (4.0, 5.0)
+# Join year of the reviewers that the erasure job removes unless it is given ids.
+DEFAULT_ERASED_YEAR = "2021"
 # Slicer selections of the saved dashboard views.
 DEFAULT_VIEWS = (
     {"name": "all"},
@@ -218,6 +221,22 @@ def warehouse_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse(spark, folder).run(RawInputs.in_folder(folder))
 
 
+def reviewer_erasure(spark: SparkSession, folder: str, requests: Iterable[str] | None = None) -> DataFrame:
+    """Profiles left, with their friend lists, after reviewers were erased from a stored warehouse.
+
+    Without ``requests``, all who joined in the year ``DEFAULT_ERASED_YEAR`` are erased.
+    The warehouse has a folder of its own, so other jobs keep their tables.
+    """
+    wh = Warehouse(spark, warehouse_root(spark, folder) + "/erased", as_of=snapshot(spark))
+    wh.run(RawInputs.in_folder(folder))
+    if requests is None:
+        ids = layers(spark, folder).raw_user.where(F.col("member_since").startswith(DEFAULT_ERASED_YEAR))
+    else:
+        ids = spark.createDataFrame([(i,) for i in requests], "user_id string")
+    erase_reviewers(wh, ids)
+    return wh.bronze_table("user").select("user_id", "friends")
+
+
 # Measures.
 
 

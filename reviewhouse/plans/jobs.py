@@ -139,6 +139,14 @@ class Warehouse:
         self._record(count)
         return count
 
+    def replace_bronze(self, entity: str, rows: DataFrame) -> LoadCount:
+        """Replace a bronze table by ``rows`` made from it; the load counts what is left."""
+        kept, kept_obs = _observed(rows, f"bronze_{entity}_left")
+        overwrite_table(kept, self.path("bronze", entity), fmt=self.table_format)
+        count = LoadCount("bronze", entity, self.recorded("bronze", entity).rows_read, _count(kept_obs))
+        self._record(count)
+        return count
+
     def bronze_table(self, entity: str) -> DataFrame:
         return self._table("bronze", entity)
 
@@ -200,6 +208,10 @@ class Warehouse:
     def gold_table(self, name: str) -> DataFrame:
         return self._table("gold", name, schemas.GOLD_SCHEMAS[name])
 
+    def stored_table(self, layer: str, name: str) -> DataFrame:
+        """A stored table of any layer."""
+        return {"bronze": self.bronze_table, "silver": self.silver_table, "gold": self.gold_table}[layer](name)
+
     def summary_view(self) -> DataFrame:
         """Register the business performance summary over the stored gold tables and read it."""
         summary = gold.business_performance_summary(
