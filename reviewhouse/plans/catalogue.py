@@ -30,6 +30,7 @@ from reviewhouse.operators import (
     merge,
     models,
     nearest,
+    recommender,
     reports,
     saved_views,
     silver,
@@ -577,6 +578,22 @@ def reviewer_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     return models.reviewer_segmentation(layers(spark, folder).fact_user_metrics)
 
 
+def business_recommender(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted stars of reviews after 2024; stores ten new businesses for each earlier reviewer.
+
+    The recommendations are in ``recommendations`` under the warehouse folder.
+    """
+    earlier, later = recommender.split_by_year(layers(spark, folder).fact_review)
+    tastes = recommender.learn_tastes(earlier)
+    overwrite_table(tastes.recommend(), recommendations_path(spark, folder))
+    return tastes.predict(later.select("user_id", "business_id").distinct())
+
+
+def recommendations_path(spark: SparkSession, folder: str) -> str:
+    """Where the businesses recommended to each reviewer are stored."""
+    return warehouse_root(spark, folder) + "/recommendations"
+
+
 # Streams and merges.
 
 
