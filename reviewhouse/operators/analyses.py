@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewhouse.functions import normalize_code, parse_bare_date, split_trimmed
+from reviewhouse.operators.keys import splittable
 
 
 def business_rating_drift(fact_business: DataFrame, fact: DataFrame) -> DataFrame:
@@ -202,7 +203,7 @@ def friend_list_integrity(profiles: DataFrame) -> DataFrame:
     known = profiles.where(F.col("user_id").isNotNull()).select(
         F.col("user_id").alias("friend_id")
     ).distinct().withColumn("_known", F.lit(True))
-    tagged = links.join(known, "friend_id", "left")
+    tagged = links.join(splittable(known, "friend_id"), "friend_id", "left")
     return tagged.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("friends"),
         F.count_if(F.col("_known").isNull()).alias("unknown_friends"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reviewhouse.functions import is_valid_review_time, normalize_label
 from reviewhouse.operators.bronze import DEFAULT_CUTOFF
 from reviewhouse.operators.gold import explode_categories
+from reviewhouse.operators.keys import splittable
 
 
 def duplicate_keys(df: DataFrame, key: str, count_col: str = "n") -> DataFrame:
@@ -37,8 +38,8 @@ def orphan_review_report(fact: DataFrame, dim_business: DataFrame, dim_user: Dat
 
     The distinct ids of both dimensions are joined to the fact in one pass.
     """
-    businesses = dim_business.select(F.col("business_id").alias("_business")).distinct()
-    users = dim_user.select(F.col("user_id").alias("_user")).distinct()
+    businesses = splittable(dim_business.select(F.col("business_id").alias("_business")).distinct(), "_business")
+    users = splittable(dim_user.select(F.col("user_id").alias("_user")).distinct(), "_user")
     tagged = (
         fact.select("review_id", "business_id", "user_id")
         .join(businesses, F.col("business_id") == F.col("_business"), "left")

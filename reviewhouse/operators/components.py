@@ -12,19 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from reviewhouse.operators.keys import splittable
 from reviewhouse.session import cut_lineage, release_cut
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     smallest = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("low"))
-    return both.where("dst > src").join(smallest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return both.where("dst > src").join(splittable(smallest, "src"), "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """``edges`` point from the larger to the smaller node."""
     smallest = edges.groupBy("src").agg(F.min("dst").alias("low"))
-    inner = edges.join(smallest, "src").where("dst != low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    inner = edges.join(splittable(smallest, "src"), "src").where("dst != low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
     return inner.unionByName(smallest.select("src", F.col("low").alias("dst"))).distinct()
 
 

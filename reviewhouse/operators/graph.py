@@ -26,11 +26,11 @@ def graph_nodes(profiles: DataFrame) -> DataFrame:
 
 def directed_edges(profiles: DataFrame) -> DataFrame:
     """Distinct (src, dst) pairs where src lists dst, dst is a reviewer and differs from src."""
-    nodes = graph_nodes(profiles)
+    nodes = profiles.select(F.col("user_id").alias("dst"))
     links = friend_links(profiles).select(F.col("user_id").alias("src"), F.col("friend_id").alias("dst"))
     return (
         links.where(F.col("src") != F.col("dst"))
-        .join(nodes.withColumnRenamed("id", "dst"), "dst", "left_semi")
+        .join(nodes, "dst", "left_semi")
         .distinct()
     )
 

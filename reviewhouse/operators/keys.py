@@ -48,6 +48,18 @@ def with_sequence_id(df: DataFrame, order_by: Sequence[Column | str], id_col: st
     return result
 
 
+def splittable(df: DataFrame, *keys: str) -> DataFrame:
+    """Grouped or distinct rows ``df`` in a form that lets a join on ``keys`` split hot keys.
+
+    Spark splits the rows of a hot key between tasks only when both sides of the
+    join come straight from a shuffle. Rows grouped by the key skip theirs, so the
+    hot key's rows on the other side meet in one task. Here the keys are computed
+    anew, and the few grouped rows are shuffled once more. A semi-join needs no
+    ``distinct`` in the first place.
+    """
+    return df.withColumns({k: F.array_max(F.array(k)) for k in keys})
+
+
 def require_keys(df: DataFrame, *columns: str) -> DataFrame:
     """Rows with no NULL in any of ``columns``."""
     cond = F.lit(True)

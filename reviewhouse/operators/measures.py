@@ -65,15 +65,15 @@ def filter_by_category(
     """Review rows of businesses linked to any chosen category, each row kept once.
 
     The chosen names are normalised like the category dimension, so case and
-    outer whitespace do not matter. Businesses are reduced to a distinct id set
-    first; the semi-join keeps fact repeats and never multiplies a row.
+    outer whitespace do not matter. The semi-join keeps fact repeats and never
+    multiplies a row, however many of a business's categories match.
     """
     spark = fact.sparkSession
     chosen = spark.createDataFrame([(c,) for c in categories], "name string").select(
         normalize_label("name").alias("category_name")
     )
     ids = dim_category.join(F.broadcast(chosen), "category_name", "left_semi").select("category_id")
-    businesses = bridge.join(ids, "category_id", "left_semi").select("business_id").distinct()
+    businesses = bridge.join(ids, "category_id", "left_semi").select("business_id")
     return fact.join(businesses, "business_id", "left_semi").select(
         "review_id", "user_id", "business_id", "stars", "review_date"
     )
