@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewhouse.llm.words import GAPS
+from reviewhouse.operators.keys import splittable
 from reviewhouse.session import cut_lineage
 
 MIN_CHARS = 10
@@ -69,7 +70,7 @@ def dedup_lines(
             holders, (F.count(F.lit(1)) >= min_documents).alias("_shared")
         )
     dropped = (
-        lines.join(shared.where("_shared and _first is not null").drop("_shared"), ["_h1", "_h2"])
+        lines.join(splittable(shared.where("_shared and _first is not null").drop("_shared"), "_h1"), ["_h1", "_h2"])
         .where(F.col("_row.id").isNull() | (F.col("_row.id") > F.col("_first")))
         .groupBy("_row")
         .agg(F.collect_set("_at").alias("_gone"))

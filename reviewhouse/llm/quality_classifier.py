@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewhouse.llm.line_crf import LineCrf, fit_from_labels
 from reviewhouse.llm.line_features import measure_lines
@@ -39,9 +40,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, training: DataFrame |
     that line's score. An earlier column named ``score`` is replaced.
     """
     model = fit_from_labels(documents if training is None else training, labels)
-    columns = [c for c in documents.columns if c != "score"]
+    columns = [c for c in documents.columns if c.lower() != "score"]
     row = F.struct(*[F.col(f"`{c}`") for c in columns])
     rows = documents.select(row.alias("row"), F.col("text"))
-    kind = rows.select("row").schema["row"].dataType.simpleString()
-    scored = rows.mapInArrow(_scores(model), f"row {kind}, score double")
+    scored = rows.mapInArrow(_scores(model), T.StructType([rows.schema["row"], T.StructField("score", T.DoubleType())]))
     return scored.select(*[F.col("row").getField(c).alias(c) for c in columns], "score")

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewhouse.llm.line_crf import LineCrf, fit_from_labels
 from reviewhouse.llm.line_features import SYMBOLS, measure_lines
@@ -68,12 +69,10 @@ def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     model = fit_from_labels(documents, labels)
     added = (*COUNTS, "content_share", "base_failed", "kept")
-    columns = [c for c in documents.columns if c not in added]
+    columns = [c for c in documents.columns if c.lower() not in added]
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.col("text"))
-    kind = rows.select("row").schema["row"].dataType.simpleString()
-    judged = rows.mapInArrow(
-        _verdicts(model), f"row {kind}, {', '.join(f'{c} long' for c in COUNTS)}, content_share double"
-    )
+    schema = T.StructType([rows.schema["row"], *[T.StructField(c, T.LongType()) for c in COUNTS], T.StructField("content_share", T.DoubleType())])
+    judged = rows.mapInArrow(_verdicts(model), schema)
     failed = (F.col("n_words") < MIN_WORDS) | (F.lit(100) * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return judged.select(
         *[F.col("row").getField(c).alias(c) for c in columns],

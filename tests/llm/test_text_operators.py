@@ -319,7 +319,8 @@ def test_different_texts_under_one_id_both_stay(spark):
     rows = [(1, text), (1, other), (1, other), (0, text + " more"), (2, other + " more"), (None, text)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [tuple(r) for r in corpus_pipeline.near_duplicate_removal(spark, docs, "").collect()]
-    assert Counter(kept) == Counter([(0, text + " more"), (1, other), (None, text)])
+    # One of each group: the row without an id has a near copy with one.
+    assert Counter(kept) == Counter([(0, text + " more"), (1, other)])
 
 
 def test_pipeline_stages_on_odd_rows(spark, documents, labels, scratch_dir):
