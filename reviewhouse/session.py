@@ -127,7 +127,8 @@ def cut_lineage(df: DataFrame, label: str = "step") -> DataFrame:
     before the cut. One write job, where ``checkpoint()`` would run two.
     Once the rows are stored nobody needs the shuffle files that led to them, so
     Spark deletes these at the end of the write instead of keeping all steps' files.
-    :func:`release_cut` removes the table once nothing reads it any more.
+    :func:`release_cut` removes the table once nothing reads it any more; a table that
+    a result still reads goes when the application ends.
     """
     spark = df.sparkSession
     root = checkpoint_root(spark).rstrip("/")
@@ -138,6 +139,8 @@ def cut_lineage(df: DataFrame, label: str = "step") -> DataFrame:
         df.write.mode("error").parquet(path)
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
     stored = spark.read.schema(df.schema).parquet(path)
     stored._cut_path = path
     return stored
