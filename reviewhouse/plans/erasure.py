@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from reviewhouse.operators import erasure
 from reviewhouse.plans.jobs import Warehouse
 from reviewhouse.session import cut_lineage, release_cut
+from reviewhouse.sources import forget_previous
 
 # Tables with reviews, and tables with profiles or counts of their friends. In each
 # list the last table is cleaned last and shows whether the ones before it are done.
@@ -33,7 +34,7 @@ def erase_reviewers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
     Their profiles and reviews go, and so does every mention in other reviewers'
     friend lists. NULLs in ``requests`` are ignored. The summary view reads the
-    cleaned tables. Replaced tables leave no old files behind.
+    cleaned tables, and the rows that tables keep from before a refresh go as well.
     """
     spark = warehouse.spark
     ids = cut_lineage(requests.where("user_id is not null").select("user_id").distinct(), "erasure-requests")
@@ -51,6 +52,8 @@ def erase_reviewers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
                     warehouse.clean_silver(name)
                 else:
                     warehouse.build_gold_table(name)
+        for table in tables:
+            forget_previous(spark, warehouse.path(*table), warehouse.table_format)
         removed.extend((*table, count - warehouse.stored_table(*table).count()) for table, count in before.items())
 
     clean(REVIEW_TABLES, lambda reviews: reviews)

@@ -2,6 +2,7 @@
 
 from reviewhouse.sources.raw import RawInputs, read_inferred, read_input, read_pushed
 from reviewhouse.sources.sinks import (
+    forget_previous,
     overwrite_table,
     read_table,
     register_view,
@@ -10,6 +11,7 @@ from reviewhouse.sources.sinks import (
 
 __all__ = [
     "RawInputs",
+    "forget_previous",
     "overwrite_table",
     "read_inferred",
     "read_input",

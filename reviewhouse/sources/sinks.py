@@ -1,17 +1,36 @@
-"""Writers of stored tables: full refresh, month partitions, typed tables and views.
-
-Every write replaces its target ("overwrite"), so rerunning a job never
-duplicates rows. A job must not overwrite a location its own plan reads; the
-callers build each layer from the layer below it.
+"""Writers and readers of stored tables: full refresh, month partitions, typed tables and views.
+
+Every write replaces its target, so rerunning a job never duplicates rows. A
+table's folder has two slots. A refresh writes the slot that nobody reads and
+then marks it with the next generation number; readers follow the newest mark.
+So rows are written once, a job may read the table that it replaces, and one that
+stops at any moment leaves the table as it was. The rows before the last refresh
+stay in the other slot, for readers that are still at work, until the next one.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewhouse.session import cut_lineage, release_cut
+from reviewhouse.session import list_subfolders, make_folder
+
+SLOTS = ("a", "b")
+_MARK = re.compile(r"_generation-(\d+)")
+
+
+def _generations(spark: SparkSession, path: str) -> dict[str, int]:
+    """The generation of each slot that was written completely."""
+    marks = {slot: [_MARK.fullmatch(name) for name in list_subfolders(spark, f"{path}/{slot}")] for slot in SLOTS}
+    return {slot: max(int(m[1]) for m in found if m) for slot, found in marks.items() if any(found)}
+
+
+def _current_slot(spark: SparkSession, path: str) -> str | None:
+    generations = _generations(spark, path)
+    return max(generations, key=generations.get) if generations else None
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -28,28 +47,43 @@ def overwrite_table(
 ) -> None:
     """Replace the table at ``path`` with ``df`` (cast to ``schema`` when given).
 
-    The rows are computed into a table of their own first, so a job that fails
-    on bad data leaves the old table as it was; replacing it is a plain copy.
     With ``partition_by`` there is one folder per value. Rows are spread by it
-    first, and a value with many rows is split between several tasks.
+    first, and a value with many rows is split between several tasks. One job at
+    a time may replace a table.
     """
-    staged = cut_lineage(conform(df, schema) if schema is not None else df, "refresh")
+    spark = df.sparkSession
+    generations = _generations(spark, path)
+    slot = min(SLOTS, key=lambda s: generations.get(s, 0))
+    rows = conform(df, schema) if schema is not None else df
     if partition_by:
-        # Static overwrite: the whole table is replaced, not only the partitions written.
-        writer = staged.hint("rebalance", partition_by).write.option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").format(fmt).partitionBy(partition_by).save(path)
-    else:
-        staged.write.mode("overwrite").format(fmt).save(path)
-    release_cut(staged)
+        rows = rows.hint("rebalance", partition_by)
+    # Static overwrite: the whole slot is replaced, not only the partitions written.
+    writer = rows.write.option("partitionOverwriteMode", "static").mode("overwrite").format(fmt)
+    (writer.partitionBy(partition_by) if partition_by else writer).save(f"{path}/{slot}")
+    make_folder(spark, f"{path}/{slot}/_generation-{max(generations.values(), default=0) + 1}")
+
+
+def forget_previous(spark: SparkSession, path: str, fmt: str = "parquet") -> None:
+    """Empty the slot that holds the rows from before the last refresh of the table at ``path``."""
+    current = _current_slot(spark, path)
+    for slot in SLOTS:
+        folder = f"{path}/{slot}"
+        if slot != current and list_subfolders(spark, path).count(slot) and "_empty" not in list_subfolders(spark, folder):
+            spark.createDataFrame([], "nothing int").write.mode("overwrite").format(fmt).save(folder)
+            make_folder(spark, f"{folder}/_empty")
 
 
 def read_table(
     spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet"
 ) -> DataFrame:
+    """The table that :func:`overwrite_table` stored last at ``path``."""
+    slot = _current_slot(spark, path)
+    if slot is None:
+        raise FileNotFoundError(f"no complete table is stored at {path}")
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    return reader.load(f"{path}/{slot}")
 
 
 def register_view(df: DataFrame, name: str) -> DataFrame:
