@@ -8,6 +8,7 @@ import os
 from conftest import sample
 
 from reviewhouse.__main__ import main, query_names
+from reviewhouse.sources import read_table
 
 
 def test_list_names_every_query(capsys):
@@ -38,5 +39,5 @@ def test_build_takes_a_file_of_its_own_for_one_input_and_stores_orc(spark, scrat
         f.write("Name;Abbreviation;Region\nNowhere;NW;Beyond\n")
     source = json.dumps({"path": lookup, "format": "csv", "options": {"sep": ";"}})
     main(["build", "--input", sample("sf0.001"), "--output", target, "--source", f"state={source}", "--table-format", "orc"])
-    states = spark.read.orc(f"{target}/gold/dim_state_mapping").collect()
+    states = read_table(spark, f"{target}/gold/dim_state_mapping", fmt="orc").collect()
     assert [(r.state, r.region_name) for r in states] == [("NW", "Beyond")]
