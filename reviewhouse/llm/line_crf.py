@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewhouse.llm.line_features import measure_lines, with_neighbours
+from reviewhouse.llm.line_features import TYPING_WIDTH, Lines, measure_lines, typing_features, with_neighbours
 from reviewhouse.llm.words import column_array, text_slices
 
 # The model is fitted on at most this many labelled texts, chosen by a hash of their ids.
@@ -23,19 +23,33 @@ FIT_TEXTS = 4000
 # Long texts are fitted in runs of so many lines.
 FIT_RUN = 64
 FIT_STEPS = 250
+# Weights are drawn towards zero by this much of their size.
+DECAY = 1e-3
+# So many lines at a time have their typing measured, which takes half a kilobyte a line.
+TYPING_LINES = 1 << 16
 FOLDS = 5
 
 
 @dataclass
 class LineCrf:
-    """Weights of the features, and ``pairs[a, b]`` for label b after label a."""
+    """Weights of the features, ``pairs[a, b]`` for label b after label a, and weights of how a line is typed."""
 
     weights: np.ndarray
     pairs: np.ndarray
+    typing: np.ndarray | None = None
 
     def good_scores(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
         return with_neighbours(features, first) @ self.weights
 
+    def typing_scores(self, lines: Lines) -> np.ndarray:
+        """What the typing of each line adds to its score."""
+        scores = np.zeros(len(lines.starts))
+        if self.typing is not None:
+            for begin in range(0, len(scores), TYPING_LINES):
+                stop = min(begin + TYPING_LINES, len(scores))
+                scores[begin:stop] = typing_features(lines, begin, stop) @ self.typing
+        return scores
+
     def marginals(self, scores: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Forward-backward: the probability that each line is good."""
         return _forward_backward(scores, first, self.pairs)[0]
@@ -94,9 +108,19 @@ def _forward_backward(scores: np.ndarray, first: np.ndarray, pairs: np.ndarray)
     return joint[:, 1] / joint.sum(1), expected
 
 
-def fit(features: np.ndarray, first: np.ndarray, good: np.ndarray, steps: int = FIT_STEPS, decay: float = 1e-3) -> LineCrf:
+def fit(
+    features: np.ndarray,
+    first: np.ndarray,
+    good: np.ndarray,
+    steps: int = FIT_STEPS,
+    decay: float = DECAY,
+    typing: np.ndarray | None = None,
+) -> LineCrf:
     """Maximum likelihood by Adam steps; ``good`` marks whole texts, and so each of their lines."""
     inputs = with_neighbours(features, first)
+    width = inputs.shape[1]
+    if typing is not None:
+        inputs = np.hstack([inputs, typing])
     lengths = np.diff(first)
     lines_good = np.repeat(good.astype(float), lengths)
     # Long texts become runs: every FIT_RUN-th line of a text begins one.
@@ -116,7 +140,7 @@ def fit(features: np.ndarray, first: np.ndarray, good: np.ndarray, steps: int =
         slope = np.concatenate([inputs.T @ (lines_good - likely), (seen - expected).ravel()]) / len(runs) - decay * values
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         values = values + 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-    return LineCrf(values[:-4], values[-4:].reshape(2, 2))
+    return LineCrf(values[:width], values[-4:].reshape(2, 2), None if typing is None else values[width:-4])
 
 
 def held_out(id_column: Column) -> Column:
@@ -124,18 +148,26 @@ def held_out(id_column: Column) -> Column:
     return F.crc32(id_column.cast("string").cast("binary")) % FOLDS == 0
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        lines = measure_lines(column_array(batch))
-        rows = [lines.features[a:b].astype(np.float32).tobytes() for a, b in zip(lines.first[:-1], lines.first[1:])]
-        yield pa.record_batch([batch.column("good"), pa.array(rows, pa.binary())], ["good", "features"])
+def _features(typing: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            lines = measure_lines(column_array(batch))
+            rows = []
+            for a, b in zip(lines.first[:-1], lines.first[1:]):
+                parts = [lines.features[a:b]] + ([typing_features(lines, a, b)] if typing else [])
+                rows.append(np.hstack(parts).astype(np.float32).tobytes())
+            yield pa.record_batch([batch.column("good"), pa.array(rows, pa.binary())], ["good", "features"])
+
+    return run
 
 
-def fit_from_labels(documents: DataFrame, labels: DataFrame, texts: int = FIT_TEXTS) -> LineCrf:
+def fit_from_labels(
+    documents: DataFrame, labels: DataFrame, texts: int = FIT_TEXTS, typing: bool = False, decay: float = DECAY
+) -> LineCrf:
     """A model learnt from texts rated 1 or 0 in ``labels`` (doc_id, quality) outside the held-out fifth.
 
-    At most ``texts`` of them are used. Without any rated text every line counts
-    as good.
+    At most ``texts`` of them are used. With ``typing`` the model also weighs how
+    lines are typed. Without any rated text every line counts as good.
     """
     chosen = (
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -144,11 +176,13 @@ def fit_from_labels(documents: DataFrame, labels: DataFrame, texts: int = FIT_TE
         .limit(texts)
     )
     rated = documents.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(chosen), "id")
-    table = rated.select("good", "text").mapInArrow(_features, "good int, features binary").toArrow()
-    if not table.num_rows:
-        width = with_neighbours(measure_lines(pa.array([""])).features, np.array([0, 1])).shape[1]
-        return LineCrf(np.append(np.zeros(width - 1), 5.0), np.zeros((2, 2)))
+    table = rated.select("good", "text").mapInArrow(_features(typing), "good int, features binary").toArrow()
     width = measure_lines(pa.array([""])).features.shape[1]
-    parts = [np.frombuffer(x, np.float32).reshape(-1, width) for x in table.column("features").to_pylist()]
+    if not table.num_rows:
+        return LineCrf(np.append(np.zeros(3 * width), 5.0), np.zeros((2, 2)))
+    columns = width + (TYPING_WIDTH if typing else 0)
+    parts = [np.frombuffer(x, np.float32).reshape(-1, columns) for x in table.column("features").to_pylist()]
     first = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
-    return fit(np.concatenate(parts).astype(float), first, table.column("good").to_numpy())
+    lines = np.concatenate(parts).astype(float)
+    good = table.column("good").to_numpy()
+    return fit(lines[:, :width], first, good, decay=decay, typing=lines[:, width:] if typing else None)

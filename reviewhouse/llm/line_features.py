@@ -25,6 +25,14 @@ _MARK = _flags(b"!?")
 _DIGIT = _flags(b"0123456789")
 _POINT = _flags(b".,;:")
 
+# Kinds of characters: gaps, small letters, capitals, digits, stops, quotes and brackets, other marks; all else is 7.
+_KINDS = (b" \t\n\x0b\x0c\r", bytes(range(97, 123)), bytes(range(65, 91)), b"0123456789", b".,;:!?", b"'\"()-", b"#$%&*+/<=>@[\\]^_`{|}~")
+_KIND = np.full(256, len(_KINDS))
+for _number, _characters in enumerate(_KINDS):
+    _KIND[list(_characters)] = _number
+_PAIRS = (len(_KINDS) + 1) ** 2
+TYPING_WIDTH = _PAIRS + 1
+
 
 def _totals(flags: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
@@ -129,6 +137,26 @@ def measure_lines(texts: pa.Array) -> Lines:
     return Lines(words, first, starts, ends, n_words, earlier, in_repeated, np.hstack([shares, np.sqrt(shares)]))
 
 
+def typing_features(lines: Lines, begin: int, stop: int) -> np.ndarray:
+    """How lines ``begin`` to ``stop`` are typed: ``TYPING_WIDTH`` numbers from 0 to 1 for each.
+
+    They are the shares of every pair of kinds of characters that follow one
+    another, and of characters typed twice in a row, as square roots.
+    """
+    count = stop - begin
+    if not count:
+        return np.zeros((0, TYPING_WIDTH))
+    starts, ends = lines.starts[begin:stop], lines.ends[begin:stop]
+    data = lines.words.data[starts[0] : ends[-1]]
+    data = data[data != 10]
+    line = np.repeat(np.arange(count), ends - starts)
+    inside = np.flatnonzero(line[1:] == line[:-1])
+    line, before, after = line[inside], data[inside], data[inside + 1]
+    pairs = np.bincount(line * _PAIRS + _KIND[before] * (len(_KINDS) + 1) + _KIND[after], minlength=count * _PAIRS)
+    twice = np.bincount(line[before == after], minlength=count)
+    return np.sqrt(np.column_stack([pairs.reshape(count, _PAIRS), twice]) / np.maximum(ends - starts, 1)[:, None])
+
+
 def with_neighbours(features: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Each line's features, then those of the line before and after it in its text, and a constant."""
     before, after = np.zeros_like(features), np.zeros_like(features)

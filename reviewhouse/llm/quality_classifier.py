@@ -16,13 +16,16 @@ from reviewhouse.llm.words import column_array, text_slices
 
 # Documents scoring at least this much are kept.
 KEEP_SCORE = 0.3
+# The many typing features need larger weights than the quality rules' few shares.
+DECAY = 1e-4
 
 
 def _scores(model: LineCrf):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             lines = measure_lines(column_array(batch))
-            likely = model.marginals(model.good_scores(lines.features, lines.first), lines.first)
+            line_scores = model.good_scores(lines.features, lines.first) + model.typing_scores(lines)
+            likely = model.marginals(line_scores, lines.first)
             length = lines.ends - lines.starts + 1
             score = np.clip(lines.per_text(likely * length) / np.maximum(lines.per_text(length), 1), 0, 1)
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(score)], ["row", "score"])
@@ -33,13 +36,15 @@ def _scores(model: LineCrf):
 def score_quality(documents: DataFrame, labels: DataFrame, training: DataFrame | None = None) -> DataFrame:
     """``documents`` with a ``score``: the share of the text, by length, expected to lie in good lines.
 
-    The model labels each line from its own features and those of its
-    neighbours, and is learnt from the rated ones of ``training`` (doc_id, text;
+    The model labels each line from its own features, those of its neighbours
+    and the way it is typed, so it also finds bad texts that the quality rules
+    let through. It is learnt from the rated ones of ``training`` (doc_id, text;
     by default ``documents``) outside the held-out fifth. Give the whole corpus
-    where ``documents`` has lost its bad ones already. Only the text counts. NULL and empty texts are one empty line and get
-    that line's score. An earlier column named ``score`` is replaced.
+    where ``documents`` has lost its bad ones already. Only the text counts.
+    NULL and empty texts are one empty line and get that line's score. Repeated
+    rows each get their score. An earlier column named ``score`` is replaced.
     """
-    model = fit_from_labels(documents if training is None else training, labels)
+    model = fit_from_labels(documents if training is None else training, labels, typing=True, decay=DECAY)
     columns = [c for c in documents.columns if c.lower() != "score"]
     row = F.struct(*[F.col(f"`{c}`") for c in columns])
     rows = documents.select(row.alias("row"), F.col("text"))
