@@ -1,6 +1,7 @@
 """Command line: build the warehouse, or run one catalogue query and print or store it.
 
     python -m reviewhouse build --input EXPORTS --output WAREHOUSE [--as-of 2025-01-01]
+    python -m reviewhouse add --output WAREHOUSE --delivery 2025-w03 --reviews FILE [--format json]
     python -m reviewhouse query report_regional --input EXPORTS [--output TABLE_PATH]
     python -m reviewhouse query report_sliced --input EXPORTS --set 'years=[2023]' --set stars=null
     python -m reviewhouse list
@@ -15,10 +16,12 @@ import argparse
 import inspect
 import json
 
+from reviewhouse import schemas
 from reviewhouse.plans import catalogue
+from reviewhouse.plans.deliveries import apply_deliveries
 from reviewhouse.plans.jobs import Warehouse
 from reviewhouse.session import SNAPSHOT_CONF, create_session
-from reviewhouse.sources import RawInputs
+from reviewhouse.sources import RawInputs, read_input
 
 _HELPERS = {"snapshot", "layers", "warehouse"}
 
@@ -54,6 +57,13 @@ def main(argv: list[str] | None = None) -> None:
         metavar="NAME=JSON",
         help="another file for one input (business, review, user, state): path, format and options",
     )
+    add = sub.add_parser("add", help="add delivered reviews to a stored warehouse; prints the businesses they changed")
+    add.add_argument("--output", required=True, help="the stored warehouse")
+    add.add_argument("--delivery", required=True, help="a name for these reviews; one name is added only once")
+    add.add_argument("--reviews", required=True)
+    add.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    add.add_argument("--as-of", default=None)
+    add.add_argument("--table-format", default="parquet", choices=["parquet", "orc"])
     query = sub.add_parser("query", help="run one catalogue query")
     query.add_argument("name", choices=query_names())
     query.add_argument("--input", required=True)
@@ -85,6 +95,11 @@ def main(argv: list[str] | None = None) -> None:
         for count in wh.load_counts():
             print(f"{count.layer:6s} {count.entity:8s} read {count.rows_read} kept {count.rows_kept}")
         return
+    if args.command == "add":
+        wh = Warehouse(spark, args.output, as_of=args.as_of, table_format=args.table_format)
+        reviews = read_input(spark, args.reviews, schemas.RAW_REVIEW, args.format)
+        apply_deliveries(wh, [(args.delivery, reviews)]).show(50, truncate=False)
+        return
     result = getattr(catalogue, args.name)(spark, args.input, **dict(args.set))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

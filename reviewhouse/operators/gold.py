@@ -193,3 +193,46 @@ def business_performance_summary(fact: DataFrame, dim_business: DataFrame) -> Da
     return dim_business.join(per_business, "business_id").select(
         "business_id", "name", "city", "state", "total_reviews", "avg_rating", "total_useful_votes"
     )
+
+
+def review_totals(fact: DataFrame) -> DataFrame:
+    """Totals per business that add up: those of all reviews are the sums over any split of the reviews."""
+    return fact.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("stars").alias("rated"),
+        F.sum("stars").alias("stars"),
+        F.sum("useful").alias("useful_votes"),
+    )
+
+
+def summary_from_totals(totals: DataFrame, dim_business: DataFrame) -> DataFrame:
+    """The business performance summary from :func:`review_totals` of all parts of the review fact."""
+    per_business = totals.groupBy("business_id").agg(
+        F.sum("reviews").alias("total_reviews"),
+        F.try_divide(F.sum("stars"), F.sum("rated")).alias("avg_rating"),
+        F.sum("useful_votes").alias("total_useful_votes"),
+    )
+    return dim_business.join(per_business, "business_id").select(
+        "business_id", "name", "city", "state", "total_reviews", "avg_rating", "total_useful_votes"
+    )
+
+
+def summary_changes(totals: DataFrame, dim_business: DataFrame, new: Column) -> DataFrame:
+    """Summary rows that gained a review from the totals marked ``new``, with their values before and after."""
+
+    def values(when: str, chosen: Column) -> list[Column]:
+        def total(name: str) -> Column:
+            return F.sum(F.when(chosen, F.col(name)))
+
+        return [
+            F.coalesce(total("reviews"), F.lit(0)).alias(f"reviews_{when}"),
+            F.try_divide(total("stars"), total("rated")).alias(f"avg_rating_{when}"),
+            total("useful_votes").alias(f"useful_votes_{when}"),
+        ]
+
+    changed = totals.groupBy("business_id").agg(*values("before", ~new), *values("after", F.lit(True)))
+    gained = changed.where("reviews_after > reviews_before")
+    return dim_business.join(gained, "business_id").select(
+        "business_id", "name", "city", "state",
+        *[f"{name}_{when}" for name in ("reviews", "avg_rating", "useful_votes") for when in ("before", "after")],
+    )

@@ -19,7 +19,15 @@ from pyspark.sql import types as T
 from reviewhouse import schemas
 from reviewhouse.operators import bronze, gold, silver
 from reviewhouse.session import path_exists
-from reviewhouse.sources import RawInputs, overwrite_table, read_table, register_view
+from reviewhouse.sources import (
+    RawInputs,
+    add_part,
+    added_parts,
+    overwrite_table,
+    read_parts,
+    read_table,
+    register_view,
+)
 
 ENTITIES = ("business", "review", "user", "state")
 GOLD_TABLES = (
@@ -41,6 +49,9 @@ SILVER_REVIEW_SCHEMA = schemas.struct(
     *[(name, schemas.RAW_REVIEW[name].dataType) for name in schemas.BRONZE_REVIEW_COLUMNS],
     ("review_month", schemas.S),
 )
+REVIEW_TOTALS_SCHEMA = schemas.struct(
+    ("business_id", schemas.S), ("reviews", schemas.L), ("rated", schemas.L), ("stars", schemas.D), ("useful_votes", schemas.L)
+)
 
 
 @dataclass(frozen=True)
@@ -142,7 +153,8 @@ class Warehouse:
     def replace_bronze(self, entity: str, rows: DataFrame) -> LoadCount:
         """Replace a bronze table by ``rows`` made from it; the load counts what is left."""
         kept, kept_obs = _observed(rows, f"bronze_{entity}_left")
-        overwrite_table(kept, self.path("bronze", entity), fmt=self.table_format)
+        target = self.path("bronze", entity)
+        overwrite_table(kept, target, fmt=self.table_format, holds=added_parts(self.spark, target))
         count = LoadCount("bronze", entity, self.recorded("bronze", entity).rows_read, _count(kept_obs))
         self._record(count)
         return count
@@ -167,7 +179,8 @@ class Warehouse:
         kept, kept_obs = _observed(self.silver_frame(entity), f"silver_{entity}_kept")
         target = self.path("silver", entity)
         months = "review_month" if entity == "review" else None
-        overwrite_table(kept, target, fmt=self.table_format, partition_by=months)
+        held = added_parts(self.spark, self.path("bronze", entity))
+        overwrite_table(kept, target, fmt=self.table_format, partition_by=months, holds=held)
         rows_read = self.recorded("bronze", entity).rows_kept
         count = LoadCount("silver", entity, rows_read, _count(kept_obs))
         self._record(count)
@@ -202,7 +215,8 @@ class Warehouse:
     def build_gold_table(self, name: str, frame: DataFrame | None = None) -> int:
         """Write one typed gold table (full refresh); returns the rows written."""
         df, obs = _observed(frame if frame is not None else self.gold_frame(name), f"gold_{name}")
-        overwrite_table(df, self.path("gold", name), schemas.GOLD_SCHEMAS[name], self.table_format)
+        held = added_parts(self.spark, self.path("silver", "review")) if name == "fact_review" else []
+        overwrite_table(df, self.path("gold", name), schemas.GOLD_SCHEMAS[name], self.table_format, holds=held)
         return _count(obs)
 
     def gold_table(self, name: str) -> DataFrame:
@@ -214,11 +228,27 @@ class Warehouse:
 
     def summary_view(self) -> DataFrame:
         """Register the business performance summary over the stored gold tables and read it."""
-        summary = gold.business_performance_summary(
-            self.gold_table("fact_review"), self.gold_table("dim_business_data")
-        )
+        summary = gold.summary_from_totals(self.review_totals(), self.gold_table("dim_business_data"))
         return register_view(summary, SUMMARY_VIEW)
 
+    def review_totals(self) -> DataFrame:
+        """Stored review totals per business and ``part`` of the review fact.
+
+        The rows of the last full build are one part, each delivery since is another.
+        A part's reviews are read once, when its totals are first asked for.
+        """
+        path, schema = self.path("gold", "fact_review"), schemas.FACT_REVIEW
+        done = added_parts(self.spark, path, "totals")
+        if "build" not in done:
+            built = read_table(self.spark, path, schema, self.table_format, additions=False)
+            add_part(gold.review_totals(built), path, "build", "totals", self.table_format)
+        added = read_parts(self.spark, path, schema, fmt=self.table_format)
+        for part in added_parts(self.spark, path) if added is not None else []:
+            if f"delivery-{part}" not in done:
+                rows = added.where(F.col("part") == part)
+                add_part(gold.review_totals(rows), path, f"delivery-{part}", "totals", self.table_format)
+        return read_parts(self.spark, path, REVIEW_TOTALS_SCHEMA, "totals", self.table_format)
+
     def build_gold(self) -> DataFrame:
         """All eight gold tables (categories before the bridge) and the summary view.
 
