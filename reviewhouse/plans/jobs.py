@@ -213,9 +213,13 @@ class Warehouse:
         raise KeyError(name)
 
     def build_gold_table(self, name: str, frame: DataFrame | None = None) -> int:
-        """Write one typed gold table (full refresh); returns the rows written."""
+        """Write one typed gold table (full refresh); returns the rows written.
+
+        A ``frame`` of the caller's own needs no stored silver table and holds no additions to one.
+        """
         df, obs = _observed(frame if frame is not None else self.gold_frame(name), f"gold_{name}")
-        held = added_parts(self.spark, self.path("silver", "review")) if name == "fact_review" else []
+        from_silver = frame is None and name == "fact_review"
+        held = added_parts(self.spark, self.path("silver", "review")) if from_silver else []
         overwrite_table(df, self.path("gold", name), schemas.GOLD_SCHEMAS[name], self.table_format, holds=held)
         return _count(obs)
 

@@ -9,6 +9,7 @@ from conftest import sample
 from reviewhouse.operators import reports
 from reviewhouse.plans import catalogue
 from reviewhouse.plans.jobs import GOLD_TABLES, Warehouse
+from reviewhouse.session import WAREHOUSE_CONF
 from reviewhouse.sources import RawInputs
 
 
@@ -79,3 +80,13 @@ def test_catalogue_jobs_replace_their_tables_on_rerun(spark, name):
     first = as_bag(getattr(catalogue, name)(spark, folder).collect())
     second = as_bag(getattr(catalogue, name)(spark, folder).collect())
     assert first == second
+
+
+@pytest.mark.parametrize("name", ["business_performance_summary"])
+def test_gold_queries_need_no_stored_silver(spark, scratch_dir, name):
+    before = spark.conf.get(WAREHOUSE_CONF)
+    spark.conf.set(WAREHOUSE_CONF, scratch_dir)
+    try:
+        assert getattr(catalogue, name)(spark, sample("sf0.001")).count() > 0
+    finally:
+        spark.conf.set(WAREHOUSE_CONF, before)
