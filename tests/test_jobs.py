@@ -82,7 +82,7 @@ def test_catalogue_jobs_replace_their_tables_on_rerun(spark, name):
     assert first == second
 
 
-@pytest.mark.parametrize("name", ["business_performance_summary"])
+@pytest.mark.parametrize("name", ["business_performance_summary", "fact_review"])
 def test_gold_queries_need_no_stored_silver(spark, scratch_dir, name):
     before = spark.conf.get(WAREHOUSE_CONF)
     spark.conf.set(WAREHOUSE_CONF, scratch_dir)
