@@ -122,7 +122,8 @@ def linked_fingerprints(found: DataFrame, max_bits: int = 3) -> DataFrame:
     visits = found.mapInArrow(_anchor_rows(True), "anchor long, fingerprint long").withColumnRenamed("fingerprint", "dst")
     # Each pair is found from both sides, and perhaps in both halves.
     close = (F.col("src") < F.col("dst")) & (F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits)
-    return home.join(visits, "anchor").where(close).select("src", "dst").distinct()
+    # Many visits come from each fingerprint, which Spark cannot foresee: it must not send them whole to every task.
+    return home.join(visits.hint("merge"), "anchor").where(close).select("src", "dst").distinct()
 
 
 def fingerprint_groups(

@@ -77,3 +77,9 @@ def test_rows_without_id_repeated_rows_and_empty_tables(spark, texts):
     found = simhash.fingerprint_groups(frame)
     assert sorted(((r.doc_id or 0), r.component_id or 0) for r in found.collect()) == [(0, 0), (0, 5), (5, 5), (5, 5), (7, 5), (9, 9)]
     assert simhash.fingerprint_groups(frame.where(F.lit(False))).count() == 0
+
+
+def test_visits_are_never_broadcast(spark):
+    found = spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))
+    plan = simhash.linked_fingerprints(found)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
