@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewhouse.operators.analyses import friend_links
 from reviewhouse.operators.components import component_labels
+from reviewhouse.operators.keys import with_sequence_id
 from reviewhouse.session import cut_lineage, release_cut
 
 DAMPING = 0.85
@@ -69,12 +70,18 @@ def influence_rank(
     largest relative move of any rank over those rounds and the sum of y are
     observed on that write. Iteration stops when nothing moves by more than
     ``tolerance``; with damping 0.85 the remaining error is then below
-    6 x ``tolerance``.
+    6 x ``tolerance``. Rounds know reviewers by number, as every round shuffles ranks and edges.
     """
     spark = profiles.sparkSession
-    edges = cut_lineage(directed_edges(profiles), "rank-edges")
+    numbered = with_sequence_id(graph_nodes(profiles), ["id"], "number")
+    names = cut_lineage(numbered.select("number", "id"), "rank-names")
+    release_cut(numbered)
+    links = directed_edges(profiles)
+    for end in ("src", "dst"):
+        links = links.withColumnRenamed(end, "id").join(names, "id").drop("id").withColumnRenamed("number", end)
+    edges = cut_lineage(links.select("src", "dst"), "rank-edges")
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    nodes = graph_nodes(profiles).join(out_degree.withColumnRenamed("src", "id"), "id", "left").select(
+    nodes = names.select(F.col("number").alias("id")).join(out_degree.withColumnRenamed("src", "id"), "id", "left").select(
         "id", F.coalesce("out", F.lit(0)).alias("out")
     )
     counted = Observation("rank-nodes")
@@ -109,4 +116,5 @@ def influence_rank(
         if watch.get["moved"] <= tolerance:
             break
     release_cut(edges)
-    return ranks.select(F.col("id").alias("user_id"), (F.col("rank") / F.lit(total)).alias("rank"))
+    named = ranks.withColumnRenamed("id", "number").join(names, "number")
+    return named.select(F.col("id").alias("user_id"), (F.col("rank") / F.lit(total)).alias("rank"))

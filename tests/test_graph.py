@@ -8,6 +8,7 @@ from conftest import sample
 
 from reviewhouse import schemas
 from reviewhouse.operators import graph
+from reviewhouse.session import cut_lineage
 from reviewhouse.sources import read_input
 
 
@@ -100,3 +101,17 @@ def test_graph_jobs_on_a_sample_folder(spark):
     got_ranks = {r.user_id: r.rank for r in graph.influence_rank(df).collect()}
     worst = max(abs(got_ranks[u] - ranks[u]) / ranks[u] for u in ranks)
     assert worst < 1e-3
+
+
+def test_rank_rounds_shuffle_numbers_instead_of_ids(spark, monkeypatch):
+    stored = {}
+
+    def record(df, label="step"):
+        stored[label] = dict(df.dtypes)
+        return cut_lineage(df, label)
+
+    monkeypatch.setattr(graph, "cut_lineage", record)
+    profiles = spark.createDataFrame([("a", "b"), ("b", "a")], "user_id string, friends string")
+    assert {r.user_id: round(r["rank"], 6) for r in graph.influence_rank(profiles).collect()} == {"a": 0.5, "b": 0.5}
+    assert stored["rank-edges"] == {"src": "bigint", "dst": "bigint"}
+    assert stored["rank-round"]["id"] == "bigint"
