@@ -97,13 +97,18 @@ def _candidates(searching: DataFrame, places: DataFrame) -> DataFrame:
     def cell(value: Column) -> Column:
         return F.floor(value * F.pow(F.lit(2.0), F.col("level") - 1)).cast("long")
 
+    # Both sides repeat places many times, so they carry only what the distance needs. Cells whose
+    # hashes are equal only add places to compare.
+    hashed = F.xxhash64("level", "cell_x", "cell_y", "cell_z").alias("cell")
     looking = rings.select("grp", "at", "here", "reach", "level")
     for axis in "xyz":
         middle = F.col(f"here.{axis}")
         looking = looking.withColumn(f"cell_{axis}", F.explode(F.sequence(cell(middle - F.col("reach")), cell(middle + F.col("reach")))))
-    there = places.select("grp", F.struct(*places.columns).alias("there"), F.explode(F.array(*map(F.lit, levels or [0]))).alias("level"))
-    there = there.withColumns({f"cell_{axis}": cell(F.col(f"there.{axis}")) for axis in "xyz"})
-    return looking.join(there, ["grp", "level", "cell_x", "cell_y", "cell_z"])
+    here = F.struct("here.latitude", "here.longitude", "here.first_id").alias("here")
+    there = places.select("*", F.explode(F.array(*map(F.lit, levels or [0]))).alias("level"))
+    there = there.withColumns({f"cell_{axis}": cell(F.col(axis)) for axis in "xyz"})
+    place = F.struct("latitude", "longitude", "first_id", "second_id").alias("there")
+    return looking.select("grp", hashed, "at", "reach", here).join(there.select("grp", hashed, place), ["grp", "cell"])
 
 
 def _within_radius(searching: DataFrame, places: DataFrame) -> DataFrame:
@@ -111,9 +116,8 @@ def _within_radius(searching: DataFrame, places: DataFrame) -> DataFrame:
     km = distance_km(*[F.col(f"{side}.{c}") for side in ("here", "there") for c in ("latitude", "longitude")])
     best = (
         _candidates(searching, places)
-        .where(_chord("here", "there") <= F.col("reach"))
-        .select("grp", "at", km.alias("km"), _other_id("here.first_id", "there").alias("other"))
-        .where("other is not null")
+        .select("grp", "at", "reach", km.alias("km"), _other_id("here.first_id", "there").alias("other"))
+        .where(F.col("other").isNotNull() & (2 * F.sin(F.col("km") / (2 * EARTH_RADIUS_KM)) <= F.col("reach")))
         .groupBy("grp", "at")
         .agg(F.min(F.struct("km", "other")).alias("best"))
     )
@@ -127,7 +131,12 @@ def nearest_others(members: DataFrame) -> DataFrame:
     have several places and groups; its smallest distance counts. Ids without any
     other in their groups do not appear.
     """
-    members = cut_lineage(members.select("grp", "id", "latitude", "longitude").distinct(), "members")
+    named = cut_lineage(members.select("grp", "id", "latitude", "longitude").distinct(), "named-members")
+    # Numbers in the order of the ids stand for them until the end: every step shuffles them.
+    numbered = with_sequence_id(named.select("id").distinct(), ["id"], "number")
+    names = cut_lineage(numbered.select("number", "id"), "member-names")
+    members = cut_lineage(named.join(names, "id").select("grp", F.col("number").alias("id"), "latitude", "longitude"), "members")
+    release_cut(named, numbered)
     place = ["grp", "latitude", "longitude"]
     order = F.row_number().over(Window.partitionBy(*place).orderBy("id"))
     places = cut_lineage(
@@ -154,8 +163,11 @@ def nearest_others(members: DataFrame) -> DataFrame:
         if searching.isEmpty():
             break
     best = found.groupBy("id").agg(F.min(F.struct("km", "other_id")).alias("best"))
-    result = cut_lineage(best.select("id", "best.other_id", "best.km"), "nearest-others")
-    release_cut(members, places, *steps)
+    own, other = names.toDF("number", "name"), names.toDF("other_number", "other_name")
+    pairs = best.select(F.col("id").alias("number"), F.col("best.other_id").alias("other_number"), "best.km")
+    known = pairs.join(own, "number").join(other, "other_number")
+    result = cut_lineage(known.select(F.col("name").alias("id"), F.col("other_name").alias("other_id"), "km"), "nearest-others")
+    release_cut(members, names, places, *steps)
     return result
 
 

@@ -8,6 +8,7 @@ import random
 import pytest
 
 from reviewhouse.operators import nearest
+from reviewhouse.session import cut_lineage
 
 SCHEMA = "grp long, id string, latitude double, longitude double"
 
@@ -73,3 +74,16 @@ def test_a_large_group_is_not_compared_as_a_whole(spark):
     places = places.withColumns(nearest._point()).withColumn("curve", nearest._curve_position())
     compared = nearest._candidates(nearest._first_radius(places), places).count()
     assert 3000 <= compared < 3000 * 60
+
+
+def test_search_shuffles_numbers_instead_of_ids(spark, monkeypatch):
+    stored = {}
+
+    def record(df, label="step"):
+        stored[label] = dict(df.dtypes)
+        return cut_lineage(df, label)
+
+    monkeypatch.setattr(nearest, "cut_lineage", record)
+    members = spark.createDataFrame([(1, "a", 0.0, 0.0), (1, "b", 0.0, 1.0)], "grp long, id string, latitude double, longitude double")
+    assert {(r.id, r.other_id) for r in nearest.nearest_others(members).collect()} == {("a", "b"), ("b", "a")}
+    assert stored["members"]["id"] == stored["places"]["first_id"] == "bigint"
