@@ -17,7 +17,8 @@ Each measure is recomputed at its own level with grouping sets, never summed
 from a finer level: distinct counts over a year are not sums over its months.
 Reviews are reduced to (business, month, stars, reviewer) rows before they
 meet the cross-filter members, so a business in many categories multiplies
-only these partial rows.
+only these partial rows. They are multiplied after a business's rows were spread
+over all tasks, so a business with a tenth of all reviews holds up none of them.
 """
 
 from __future__ import annotations
@@ -100,6 +101,13 @@ def _members(
     return everyone.unionByName(regions).unionByName(categories).distinct()
 
 
+def link_members(partial: DataFrame, members: DataFrame) -> DataFrame:
+    """Each row of ``partial`` once for every (member_level, member) of its business."""
+    lists = members.groupBy("business_id").agg(F.collect_list(F.struct("member_level", "member")).alias("_members"))
+    spread = partial.join(lists, "business_id").repartition("business_id", "user_id")
+    return spread.select(*partial.columns, F.inline("_members"))
+
+
 def _period(df: DataFrame) -> tuple[Column, Column]:
     level = (
         F.when(F.col("_g_year") == 1, F.lit("all"))
@@ -120,7 +128,7 @@ def reviews_page(
     partial = fact.groupBy("business_id", "review_year", "review_yearmonth", "stars", "user_id").agg(
         F.count("review_id").alias("_rows")
     )
-    linked = partial.join(members, "business_id")
+    linked = link_members(partial, members)
     ml, m, y, mo, s, u = (
         F.col(c) for c in ("member_level", "member", "review_year", "review_yearmonth", "stars", "user_id")
     )

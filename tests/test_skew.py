@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from reviewhouse.operators import analyses, checks, components, measures
+from reviewhouse.operators import analyses, checks, components, dashboard, measures
 
 SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -78,3 +78,18 @@ def test_friend_check_splits_a_popular_friend(spark, small_limits):
 def test_component_step_splits_the_centre_of_a_star(spark, small_limits):
     edges = spark.range(1, ROWS).repartition(8).select(F.col("id").alias("src"), F.lit(0).cast("long").alias("dst"))
     assert len(split_rows(components._large_star(edges))) == ROWS - 1
+
+
+def test_dashboard_spreads_the_reviews_of_one_business(spark, small_limits):
+    reviews = spark.range(ROWS).select(F.lit("hot").alias("business_id"), F.col("id").cast("string").alias("user_id"))
+    members = spark.createDataFrame(
+        [("hot", "all", None), ("hot", "region", "West"), ("cold", "all", None)], "business_id string, member_level string, member string"
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = dashboard.link_members(reviews, members).withColumn("task", F.spark_partition_id())
+        sizes = [r["count"] for r in rows.groupBy("task").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(sizes) == 2 * ROWS
+    assert max(sizes) < ROWS
