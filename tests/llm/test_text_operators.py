@@ -211,6 +211,31 @@ def test_search_equals_scoring_everything(documents, texts, empty):
     assert text_search.search(documents, empty.select(F.col("doc_id").alias("query_id"), "text")).count() == 0
 
 
+def test_search_skips_blocks_and_keeps_ties():
+    # Made-up texts in two languages without a common word; every third one comes twice.
+    rng = random.Random(8)
+    texts = [" ".join(f"{'xy'[i % 2]}{int(rng.paretovariate(0.5)) % 500}" for _ in range(rng.randint(3, 40))) for i in range(3000)]
+    texts[2::6] = texts[::6]
+    batch = pa.record_batch([pa.array(range(3000), pa.int64()), pa.array(texts)], ["doc_id", "text"])
+    words = [Counter(t.split()) for t in texts]
+    average = sum(w.total() for w in words) / len(words)
+    weight = {w: math.log1p((3000 - n + 0.5) / (n + 0.5)) for w, n in Counter(w for c in words for w in c).items()}
+    hashes = dict(zip(weight, text_search.Words(pa.array(weight)).hashes()))
+    (index,) = text_search._shards([batch])
+    shard = text_search.Shard(index, 0, average)
+    chosen = range(0, 3000, 60)
+    queries = [
+        (np.searchsorted(shard.words, [hashes[w] for w in words[q]]), np.array([weight[w] for w in words[q]])) for q in chosen
+    ]
+    for q, (ids, scores) in zip(chosen, shard.search(queries, np.zeros(len(queries)), 10)):
+        every = []
+        for d, held in enumerate(words):
+            size = 1.2 * (0.25 + 0.75 * held.total() / average)
+            every.append((-round(sum(weight[w] * held[w] * 2.2 / (held[w] + size) for w in words[q] if w in held), 9), d))
+        assert list(zip(-np.round(scores, 9), ids)) == sorted(every)[:10]
+    assert shard.blocks_skipped > len(queries)
+
+
 def test_packing_keeps_whole_texts_and_conflicts_apart(documents, texts, empty):
     rows = packing.pack_documents(documents, capacity=300).collect()
     used, members, lengths = Counter(), {}, Counter()
