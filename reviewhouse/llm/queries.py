@@ -84,9 +84,9 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack the corpus into training sequences that hold no two near copies."""
+    texts = _documents(spark, folder).select("doc_id", "source", "text", packing.text_length().alias("length"))
     # Without case, so that texts alike but for case are always near copies.
-    texts = _documents(spark, folder).select("doc_id", "source", F.lower("text").alias("text"), packing.text_length().alias("length"))
-    groups = shingle_join.near_duplicate_groups(texts).where(F.col("group").isNotNull()).select("id", "text_key", "group").distinct()
+    groups = shingle_join.near_duplicate_groups(texts, fold=F.lower).where(F.col("group").isNotNull()).select("id", "text_key", "group").distinct()
     rows = texts.select("doc_id", "source", "length", F.xxhash64("text").alias("key"))
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("key") == F.col("text_key"))
     clustered = rows.join(groups, same, "left").select("doc_id", "source", "length", F.coalesce("group", "key").alias("cluster"))

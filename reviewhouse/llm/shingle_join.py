@@ -25,7 +25,7 @@ about three pairs of keys are expected to meet by chance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -238,20 +238,23 @@ def near_duplicate_groups(
     text_column: str = "text",
     width: int = SHINGLE_WORDS,
     percent: int = PERCENT,
+    fold: Callable[[Column], Column] = lambda text: text,
 ) -> DataFrame:
     """One row per document: ``id``, ``text_key``, ``n_shingles``, ``group`` and ``first``.
 
     ``text_key`` is the text's ``xxhash64``; with the id it tells documents apart
     that share an id. ``group`` is a number that exactly the documents reachable
     through links share, and ``first`` holds the ``id`` and ``text_key`` of the
-    one with the smallest id. Both are NULL for texts without shingles.
+    one with the smallest id. Both are NULL for texts without shingles. Texts are
+    compared as ``fold`` makes them; it is applied only where shingles are made.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).withColumn(
         "text_key", F.xxhash64("text")
     )
+    folded = fold(F.col("text")).alias("text")
     signatures = cut_lineage(
-        texts.mapInArrow(
+        texts.select("id", folded, "text_key").mapInArrow(
             _signatures(width),
             "id long, text_key long, class long, n long, bitmap binary, parity array<long>, common array<long>",
         ),
@@ -281,7 +284,7 @@ def near_duplicate_groups(
     )
     by_token = Window.partitionBy("token")
     shared = cut_lineage(
-        texts.select("text")
+        texts.select(folded)
         .mapInArrow(_prefixes(width, percent, late), "token long, class long")
         .withColumns({"low": F.min("class").over(by_token), "high": F.max("class").over(by_token)})
         .where("low < high")
@@ -314,7 +317,8 @@ def near_duplicate_groups(
             F.min(F.struct("class", "text")).getField("text").alias("a_text"),
             F.max(F.struct("class", "text")).getField("text").alias("b_text"),
         )
-        found = cut_lineage(both.mapInArrow(_verify(width, percent), "a long, b long"), "links")
+        compared = both.select("a", "b", *[fold(F.col(c)).alias(c) for c in ("a_text", "b_text")])
+        found = cut_lineage(compared.mapInArrow(_verify(width, percent), "a long, b long"), "links")
         release_cut(wanted)
         return found
 

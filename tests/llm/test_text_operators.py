@@ -266,6 +266,15 @@ def test_packed_corpus_holds_near_copies_apart(spark, scratch_dir):
     assert len(set(at[:3])) == 3 and at[3] != at[4] and at[5] != at[6]
 
 
+def test_near_copies_are_told_apart_as_texts_are_folded(spark):
+    rows = [(1, "É é é"), (2, "é É É"), (3, "e e e")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    keys = {r.doc_id: r.key for r in documents.select("doc_id", F.xxhash64("text").alias("key")).collect()}
+    found = {r.id: r for r in shingle_join.near_duplicate_groups(documents, fold=F.lower).collect()}
+    assert {i: r.text_key for i, r in found.items()} == keys
+    assert found[1].group == found[2].group != found[3].group
+
+
 def test_chat_format_reads_back_what_was_said(spark):
     # Made-up turns that try to write the template's own marks, or lack a role or text.
     said = [
