@@ -236,6 +236,32 @@ def test_search_skips_blocks_and_keeps_ties():
     assert shard.blocks_skipped > len(queries)
 
 
+def test_search_returns_less_once_other_shards_were_searched():
+    # Made-up texts of a few common and many rare words.
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.4)) % 900}" for _ in range(rng.randint(5, 40))) for _ in range(2000)]
+    batches = [
+        pa.record_batch([pa.array(range(k, k + 1000), pa.int64()), pa.array(texts[k : k + 1000])], ["doc_id", "text"]) for k in (0, 1000)
+    ]
+    first, second = (list(text_search._shards([b])) for b in batches)
+    asked = pa.record_batch([pa.array(range(50), pa.int64()), pa.array(texts[:50])], ["query_id", "text"])
+    words = pa.Table.from_batches(text_search._query_words([asked]))
+    words = words.append_column("weight", pa.array(np.ones(len(words)))).sort_by([("query_id", "ascending"), ("word", "ascending")])
+
+    def best(found):
+        table = pa.Table.from_batches(found).to_pylist()
+        ranked = sorted(table, key=lambda r: (r["query_id"], -r["score"], r["doc_id"]))
+        ranks = Counter()
+        return [r | {"rank": ranks[r["query_id"]]} for r in ranked if not ranks.update([r["query_id"]]) and ranks[r["query_id"]] <= 10]
+
+    alone = list(text_search._search(words, 20.0, 10)(second))
+    earlier = best(text_search._search(words, 20.0, 10)(first))
+    after = list(text_search._search(words, 20.0, 10, pa.Table.from_pylist(earlier))(second))
+    assert sum(b.num_rows for b in after) < 0.8 * sum(b.num_rows for b in alone)
+    held = pa.Table.from_pylist(earlier).select(["query_id", "doc_id", "score"]).to_batches()
+    assert best(held + after) == best(held + alone)
+
+
 def test_packing_keeps_whole_texts_and_conflicts_apart(documents, texts, empty):
     rows = packing.pack_documents(documents, capacity=300).collect()
     used, members, lengths = Counter(), {}, Counter()
