@@ -70,6 +70,14 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> list[np.ndarray
     return sets
 
 
+def set_keys(sets: list[np.ndarray]) -> np.ndarray:
+    """A 64-bit key of each whole set of shingles."""
+    ends = np.cumsum([0] + [len(s) for s in sets])
+    # Sums wrap around, so differences of running sums are right too.
+    running = np.append(np.uint64(0), np.cumsum(mix(np.concatenate([np.empty(0, np.uint64), *sets]))))
+    return mix(np.diff(running[ends]) + np.diff(ends).astype(np.uint64)).view(np.int64)
+
+
 def needed(size: int, percent: int) -> int:
     """Shingles that a linked set must share with a set of this size."""
     return -(-percent * size // 100)
@@ -132,7 +140,7 @@ def _signatures(width: int):
         repeated = [np.empty((0, 2), np.uint64)]
         for batch in text_slices(batches):
             sets = shingle_sets(column_array(batch), width)
-            keys = [int(mix(np.array([mix(s).sum() + np.uint64(len(s))], np.uint64)).view(np.int64)[0]) for s in sets]
+            keys = set_keys(sets).tolist()
             bitmaps = [occupancy(s) for s in sets]
             fresh = [s for key, s in zip(keys, sets) if key not in seen and not seen.add(key)]
             if fresh:
@@ -170,13 +178,11 @@ def _prefixes(width: int, percent: int, common: np.ndarray):
         seen: set[int] = set()
         for batch in text_slices(batches):
             tokens, classes = [], []
-            for s in shingle_sets(column_array(batch), width):
-                if not len(s):
-                    continue
-                key = mix(np.array([mix(s).sum() + np.uint64(len(s))], np.uint64)).view(np.int64)
-                if int(key[0]) in seen:
+            sets = shingle_sets(column_array(batch), width)
+            for key, s in zip(set_keys(sets).tolist(), sets):
+                if not len(s) or key in seen:
                     continue
-                seen.add(int(key[0]))
+                seen.add(key)
                 if len(common):
                     late = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s
                     head = prefix(np.concatenate([s[~late], s[late]]), percent)

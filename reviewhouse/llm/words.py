@@ -28,9 +28,12 @@ _M2 = np.uint64(0xD6E8FEB86659FD93)
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit reaches every output bit."""
-    values = (values ^ (values >> np.uint64(32))) * _M2
-    values = (values ^ (values >> np.uint64(29))) * _M1
-    return values ^ (values >> np.uint64(32))
+    values = values ^ (values >> np.uint64(32))
+    values *= _M2
+    values ^= values >> np.uint64(29)
+    values *= _M1
+    values ^= values >> np.uint64(32)
+    return values
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

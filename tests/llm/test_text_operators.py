@@ -262,6 +262,14 @@ def test_search_returns_less_once_other_shards_were_searched():
     assert best(held + after) == best(held + alone)
 
 
+def test_set_keys_do_not_depend_on_other_sets():
+    sets = shingle_join.shingle_sets(pa.array(["a b c d e f", "", "A B C D E F", None, "a b c d e g", "a b"]))
+    keys = shingle_join.set_keys(sets).tolist()
+    assert keys == [int(shingle_join.set_keys([s])[0]) for s in sets]
+    assert keys[0] == keys[2] and keys[1] == keys[3] and len(set(keys)) == 4
+    assert not len(shingle_join.set_keys([]))
+
+
 def test_packing_keeps_whole_texts_and_conflicts_apart(documents, texts, empty):
     rows = packing.pack_documents(documents, capacity=300).collect()
     used, members, lengths = Counter(), {}, Counter()
