@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewhouse.llm.words import Words, column_array, distinct, fold, mix, text_slices
-from reviewhouse.operators.components import component_labels
+from reviewhouse.operators.components import component_labels, contract
 from reviewhouse.session import cut_lineage, release_cut
 
 SHINGLE_WORDS = 5
@@ -177,7 +177,7 @@ def _prefixes(width: int, percent: int, common: np.ndarray):
         # Copies have the same prefix: one of them per task keeps their shingles' groups small.
         seen: set[int] = set()
         for batch in text_slices(batches):
-            tokens, classes = [], []
+            tokens, classes, sizes = [], [], []
             sets = shingle_sets(column_array(batch), width)
             for key, s in zip(set_keys(sets).tolist(), sets):
                 if not len(s) or key in seen:
@@ -190,8 +190,9 @@ def _prefixes(width: int, percent: int, common: np.ndarray):
                     head = prefix(s, percent)
                 tokens.append(head.view(np.int64))
                 classes.append(np.repeat(key, len(head)))
+                sizes.append(np.repeat(len(s), len(head)))
             if tokens:
-                yield pa.record_batch([pa.array(np.concatenate(tokens)), pa.array(np.concatenate(classes))], ["token", "class"])
+                yield pa.record_batch([pa.array(np.concatenate(c)) for c in (tokens, classes, sizes)], ["token", "class", "n"])
 
     return run
 
@@ -202,7 +203,7 @@ def _overlap_possible(percent: int):
             columns = [batch.column(c).to_pylist() for c in ("a_bitmap", "b_bitmap", "a_size", "b_size")]
             bounds = [(most_shared(a, b, m, n), m + n) for a, b, m, n in zip(*columns)]
             keep = pa.array([100 * most >= percent * (total - most) for most, total in bounds], pa.bool_())
-            yield batch.select(["a", "b"]).filter(keep)
+            yield batch.select(["a", "b", "a_id", "b_id", "a_key", "b_key"]).filter(keep)
 
     return run
 
@@ -291,33 +292,32 @@ def near_duplicate_groups(
     by_token = Window.partitionBy("token")
     shared = cut_lineage(
         texts.select(folded)
-        .mapInArrow(_prefixes(width, percent, late), "token long, class long")
+        .mapInArrow(_prefixes(width, percent, late), "token long, class long, n long")
         .withColumns({"low": F.min("class").over(by_token), "high": F.max("class").over(by_token)})
         .where("low < high")
-        .select("token", "class")
+        .select("token", "class", "n")
         .distinct()
-        .join(classes.select("class", "n"), "class")
         .withColumn("holders", F.count(F.lit(1)).over(by_token)),
         "shared-shingles",
     )
 
     def links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The linked ones among pairs (a, b, a_n, b_n) of classes."""
+        held = {"bitmap": "bitmap", "size": "n", "id": "first.id", "key": "first.text_key"}
         fits = F.lit(100) * F.least("a_n", "b_n") >= F.lit(percent) * F.greatest("a_n", "b_n")
-        sides = {s: classes.select(F.col("class").alias(s), F.col("bitmap").alias(f"{s}_bitmap"), F.col("n").alias(f"{s}_size")) for s in "ab"}
+        sides = {
+            s: classes.select(F.col("class").alias(s), *[F.col(c).alias(f"{s}_{name}") for name, c in held.items()]) for s in "ab"
+        }
         possible = (
             pairs.where(fits)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
             .join(sides["a"], "a")
             .join(sides["b"], "b")
-            .mapInArrow(_overlap_possible(percent), "a long, b long")
-        )
-        wanted = cut_lineage(
-            possible.select("a", "b", F.explode(F.array("a", "b")).alias("class"))
-            .join(classes.select("class", F.col("first.id").alias("first_id"), F.col("first.text_key").alias("first_key")), "class"),
-            "possible-pairs",
+            .mapInArrow(_overlap_possible(percent), "a long, b long, a_id long, b_id long, a_key long, b_key long")
         )
+        ends = [F.struct(F.col(s).alias("class"), F.col(f"{s}_id").alias("first_id"), F.col(f"{s}_key").alias("first_key")) for s in "ab"]
+        wanted = cut_lineage(possible.select("a", "b", F.inline(F.array(*ends))), "possible-pairs")
         with_text = wanted.join(texts, F.col("first_id").eqNullSafe(F.col("id")) & (F.col("first_key") == F.col("text_key")))
         both = with_text.groupBy("a", "b").agg(
             F.min(F.struct("class", "text")).getField("text").alias("a_text"),
@@ -344,12 +344,11 @@ def near_duplicate_groups(
     small = shared.where(F.col("holders") <= SMALL_GROUP).withColumn("label", F.col("class"))
     found = links(within_tokens(small, F.col("a") < F.col("b")).unionByName(starred), texts.hint("merge"))
 
-    def open_groups() -> DataFrame:
-        """The large groups that the links found so far do not connect."""
-        labels = component_labels(found.toDF("src", "dst"), "near-copies")
+    def open_groups(labels: DataFrame) -> DataFrame:
+        """The large groups whose classes do not all have the same one of the labels (class, label)."""
         groups = (
             shared.where(F.col("holders") > SMALL_GROUP)
-            .join(labels.withColumnRenamed("id", "class"), "class", "left")
+            .join(labels, "class", "left")
             .withColumn("label", F.coalesce("label", "class"))
             .withColumns({"low": F.min("label").over(by_token), "high": F.max("label").over(by_token)})
             .where("low < high")
@@ -357,27 +356,31 @@ def near_duplicate_groups(
         )
         return cut_lineage(groups, "open-shingles")
 
-    groups = open_groups()
+    connected = contract(found.toDF("src", "dst"), "near-copies")
+    # Nearly complete labels will do here: those missed cost one comparison per shingle and lose no link.
+    groups = open_groups(connected.groupBy(F.col("src").alias("class")).agg(F.min("dst").alias("label")))
     any_member = F.min(F.struct(F.xxhash64("class", "token"), "class", "n", "label")).over(by_token)
     others = groups.withColumn("leader", any_member).where("leader.label != label")
-    found = found.unionByName(
-        links(
-            others.select(
-                F.col("leader.class").alias("a"), F.col("class").alias("b"), F.col("leader.n").alias("a_n"), F.col("n").alias("b_n")
-            ),
-            texts,
-        )
+    more = links(
+        others.select(
+            F.col("leader.class").alias("a"), F.col("class").alias("b"), F.col("leader.n").alias("a_n"), F.col("n").alias("b_n")
+        ),
+        texts,
     )
     release_cut(groups)
-    groups = open_groups()
+    # From here on members of a large group are compared in pairs, so connected ones must have the same label.
+    labels = component_labels(connected.unionByName(more.toDF("src", "dst")), "near-copies")
+    release_cut(found, connected, more)
+    groups = open_groups(labels.withColumnRenamed("id", "class"))
     parity = [F.col("parity")[k].alias(f"parity{k}") for k in range(PARITY_BITS // 64)]
     rest = within_tokens(
         groups.join(classes.select("class", *parity), "class"),
         (F.col("a") < F.col("b")) & (F.col("a_label") != F.col("b_label")) & differ_little(percent),
     )
-    found = found.unionByName(links(rest, texts))
+    last = links(rest, texts)
     release_cut(groups, shared)
-    labels = component_labels(found.toDF("src", "dst"), "near-copies")
+    labels = component_labels(labels.toDF("src", "dst").unionByName(last.toDF("src", "dst")), "near-copies")
+    release_cut(last)
     labelled_classes = (
         classes.select("class", "first")
         .join(labels.withColumnRenamed("id", "class"), "class", "left")

@@ -4,12 +4,12 @@ Each round rewires every node to the smallest node it can see: first its larger
 neighbours (large star), then its smaller ones (small star). Edges never
 multiply and the distance to a component's smallest node shrinks by a constant
 factor, so even a long chain settles in a number of rounds that grows with the
-logarithm of its length. The driver sees one row of totals per round.
+logarithm of its length. The driver sees one value per round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewhouse.operators.keys import splittable
@@ -29,6 +29,28 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return inner.unionByName(smallest.select("src", F.col("low").alias("dst"))).distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has at most one edge to a smaller one, which has none itself: components are stars then."""
+    ends = [F.struct(F.col(node).alias("id"), F.col("dst").alias("low")) for node in ("src", "dst")]
+    lows = edges.select(F.inline(F.array(*ends))).groupBy("id").agg((F.min("low") < F.max("low")).alias("apart"))
+    return not lows.agg(F.max("apart")).first()[0]
+
+
+def contract(edges: DataFrame, label: str = "contracted", rounds: int = 2) -> DataFrame:
+    """Fewer stored edges (src, dst) that connect the same nodes, each from a node to a smaller one.
+
+    After two rounds most nodes of a star-like component point to its smallest
+    node. ``edges`` may point either way; each round reads them several times, so
+    they should be stored.
+    """
+    current = edges.where("src != dst")
+    for _ in range(rounds):
+        following = cut_lineage(_small_star(_large_star(current)), label)
+        release_cut(current)
+        current = following
+    return current
+
+
 def component_labels(edges: DataFrame, label: str = "components") -> DataFrame:
     """(id, label) for every node of ``edges`` (src, dst): the smallest node reachable from it.
 
@@ -39,20 +61,9 @@ def component_labels(edges: DataFrame, label: str = "components") -> DataFrame:
         edges.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(),
         label,
     )
-    before = None
-    while True:
-        watch = Observation(f"{label}-round")
-        step = _small_star(_large_star(current)).observe(
-            watch,
-            F.count(F.lit(1)).alias("edges"),
-            F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("digest"),
-        )
-        following = cut_lineage(step, label)
+    while not _settled(current):
+        following = cut_lineage(_small_star(_large_star(current)), label)
         release_cut(current)
         current = following
-        now = (watch.get["edges"], watch.get["digest"])
-        if now == before or not now[0]:
-            break
-        before = now
     ends = current.select(F.col("src").alias("id"), F.col("dst").alias("label"))
     return ends.unionByName(current.select(F.col("dst").alias("id"), F.col("dst").alias("label")).distinct())

@@ -7,7 +7,7 @@ import pytest
 from conftest import sample
 
 from reviewhouse import schemas
-from reviewhouse.operators import graph
+from reviewhouse.operators import components, graph
 from reviewhouse.session import cut_lineage
 from reviewhouse.sources import read_input
 
@@ -115,3 +115,12 @@ def test_rank_rounds_shuffle_numbers_instead_of_ids(spark, monkeypatch):
     assert {r.user_id: round(r["rank"], 6) for r in graph.influence_rank(profiles).collect()} == {"a": 0.5, "b": 0.5}
     assert stored["rank-edges"] == {"src": "bigint", "dst": "bigint"}
     assert stored["rank-round"]["id"] == "bigint"
+
+
+def test_stars_settle_without_another_round(spark, monkeypatch):
+    stored, cut = [], components.cut_lineage
+    monkeypatch.setattr(components, "cut_lineage", lambda df, label: stored.append(label) or cut(df, label))
+    edges = spark.createDataFrame([(5, 1), (1, 7), (9, 1), (8, 3), (5, 1)], "src long, dst long")
+    labels = {r.id: r.label for r in components.component_labels(edges).collect()}
+    assert labels == {1: 1, 5: 1, 7: 1, 9: 1, 3: 3, 8: 3}
+    assert len(stored) == 1
